@@ -45,7 +45,8 @@ def place_label(province: Column | str = "Province_State", country: Column | str
 
 def utc_date(ts: Column | str = "Last_Update") -> Column:
     """The UTC calendar date of a timestamp, independent of the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(_col(ts))
+    days = ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -50,10 +50,11 @@ def positive_increments(df: DataFrame, col: str = "Diff") -> DataFrame:
 def day_bucket(ts_col: str = "Last_Update") -> Column:
     """Whole UTC days since the epoch: the default time bucket of a series window.
 
-    Integer division truncates towards zero, which keeps the bucket monotone
-    in time, the only property the increment operator needs.
+    Exact integer floor division, so the bucket is also the UTC date as days
+    since the epoch (:func:`cumulake.functions.scalars.utc_date`).
     """
-    return F.expr(f"unix_micros(`{ts_col}`) div {MICROS_PER_DAY}")
+    micros = f"unix_micros(`{ts_col}`)"
+    return F.expr(f"({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY}")
 
 
 def cumulative_to_increment(
@@ -111,6 +112,52 @@ def cumulative_to_increment(
     return joined.select(*df.columns, *outputs)
 
 
+def series_neighbours(
+    df: DataFrame,
+    value: Column,
+    before: str = "__before",
+    after: str = "__after",
+    keys: Sequence[str] = ("Coordinates",),
+    order_by: Sequence[str] = SERIES_ORDER,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Append the nearest earlier and nearest later non-null ``value`` of each row's series.
+
+    The current row is excluded from both.  Like :func:`cumulative_to_increment`,
+    the window runs per series-bucket and a small table of per-bucket first
+    and last non-null values carries neighbours across buckets.
+    """
+    keys = list(keys)
+    if bucket is None:
+        bucket = day_bucket(order_by[0])
+    b = "__bucket"
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    within = Window.partitionBy(*keys, b).orderBy(*order)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    data = df.withColumn(b, bucket).where(F.col(b).isNotNull()).withColumn("__v", value)
+    data = (
+        data.withColumn("__first", F.row_number().over(within) == 1)
+        .withColumn("__in_before", F.last("__v", True).over(within.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("__in_after", F.first("__v", True).over(within.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("__b_first", F.first("__v", True).over(whole))
+        .withColumn("__b_last", F.last("__v", True).over(whole))
+    )
+    across = Window.partitionBy(*keys).orderBy(b)
+    carried = data.where("__first").select(
+        *keys,
+        b,
+        F.last("__b_last", True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("__c_before"),
+        F.first("__b_first", True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("__c_after"),
+    )
+    joined = data.join(carried, on=[*keys, b], how="inner")
+    return joined.select(
+        *df.columns,
+        F.coalesce("__in_before", "__c_before").alias(before),
+        F.coalesce("__in_after", "__c_after").alias(after),
+    )
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """All rows, repeats and nulls included, as one ``row_count`` value."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
