@@ -71,7 +71,7 @@ def week_start(d: Column | str) -> Column:
 def report_date_from_name(file_name: Column | str = "file_name") -> Column:
     """The ``MM-DD-YYYY`` report date at the start of a report file name, or null."""
     text = F.regexp_extract(_col(file_name), r"(\d{2}-\d{2}-\d{4})", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), F.lit("MM-dd-yyyy"))
+    return F.try_to_date(F.nullif(text, F.lit("")), "MM-dd-yyyy")
 
 
 def report_labels(d: Column | str) -> tuple[Column, Column]:
