@@ -18,55 +18,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control characters and the space, stripped from both ends of every field.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2}))?)?$"
+# Control characters U+0000-U+001F and the space, stripped from both ends of every field.
+EDGE_BLANKS = "".join(chr(i) for i in range(0x21))
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2})?)?$"
 COUNT_PATTERN = r"^[+-]?\d+$"
-DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
-SPECIAL_DOUBLE_PATTERN = r"^(?:NaN|[+-]?Inf(?:inity)?)$"
+DOUBLE_PATTERN = r"^(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Inf(?:inity)?)$"
 
 
 def strip_field(c: Column) -> Column:
     """Strip U+0000-U+0020 at both ends; empty text becomes null."""
-    return F.nullif(F.regexp_replace(c, _EDGE_BLANKS, ""), F.lit(""))
+    return F.nullif(F.btrim(c, F.lit(EDGE_BLANKS)), F.lit(""))
 
 
 def parse_timestamp(s: Column) -> Column:
-    """An ISO date with optional minutes or seconds as a UTC timestamp, else null."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIMESTAMP_PATTERN, i)
-
-    def num(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")).cast("int"), F.lit(0))
-
-    ts = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        num(4),
-        num(5),
-        num(6).cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
+    """An ISO date with optional minutes or seconds as a UTC timestamp, else null.
+
+    Once the strict pattern matched, every part sits at a fixed offset, so
+    the parts are cut out with ``substring`` instead of further regexes.
+    """
+
+    def part(pos: int, length: int = 2) -> Column:
+        return F.substring(s, pos, length).cast("int")
+
+    n = F.length(s)
+    hours = F.when(n >= 16, part(12)).otherwise(F.lit(0))
+    minutes = F.when(n >= 16, part(15)).otherwise(F.lit(0))
+    seconds = F.when(n >= 19, part(18)).otherwise(F.lit(0))
+    ts = F.try_make_timestamp(part(1, 4), part(6), part(9), hours, minutes, seconds, F.lit("UTC"))
     return F.when(s.rlike(TIMESTAMP_PATTERN), ts)
 
 
 def parse_count(s: Column) -> Column:
-    """A signed integer in the 32-bit range, else null."""
+    """A signed integer in the 32-bit range, else null.
+
+    The gate keeps out text the cast would accept after trimming other
+    white space; ``try_cast`` then nulls values outside the 32-bit range.
+    """
     return F.when(s.rlike(COUNT_PATTERN), s.try_cast("int"))
 
 
 def parse_double(s: Column) -> Column:
     """A decimal, exponent form, NaN or signed infinity, else null."""
-    special = (
-        F.when(s == "NaN", F.lit(float("nan")))
-        .when(s.rlike(r"^-Inf"), F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
-    )
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double")).when(
-        s.rlike(SPECIAL_DOUBLE_PATTERN), special
-    )
+    return F.when(s.rlike(DOUBLE_PATTERN), s.try_cast("double"))
 
 
 def type_field(stripped: Column, type_name: str) -> Column:

@@ -462,9 +462,12 @@ def case_outliers(full: DataFrame, threshold: float = 5.0, lookback: int = 28) -
         return (F.get(s, mid - 1) + F.get(s, mid)) / 2.0
 
     with_m = hist.withColumn("median", median_of(F.col("hist")))
-    with_mad = with_m.withColumn(
-        "mad", median_of(F.transform("hist", lambda x: F.abs(x.cast("double") - F.col("median"))))
-    )
+    # The median enters the deviation lambda as an argument array, evaluated
+    # once per row; referenced inside the lambda it would be recomputed for
+    # every element once the projections are collapsed.
+    medians = F.array_repeat(F.col("median"), F.size("hist"))
+    deviations = F.zip_with("hist", medians, lambda x, m: F.abs(x.cast("double") - m))
+    with_mad = with_m.withColumn("mad", median_of(deviations))
     scored = with_mad.withColumn("z", (F.col("cases") - F.col("median")) / (1.4826 * F.col("mad")))
     return scored.where((F.col("mad") > 0) & (F.abs("z") > float(threshold))).select(
         "Province_State", "Date", "cases", "median", "mad", "z"

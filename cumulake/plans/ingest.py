@@ -27,6 +27,7 @@ from cumulake.operators.conform import (
     typed_with_raw,
     with_report_date,
 )
+from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_COLUMNS, CANONICAL_TYPES, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.landing import report_file_rows, write_text_files
 from cumulake.sinks.workspace import new_workspace
@@ -107,7 +108,8 @@ def conform_reports(
         rows = _empty_lake(spark)
     else:
         fields = read_landed_reports(spark, root, int(width))
-        mapped = fields.join(complete.select("feed", "file_name", "report_date", *position_columns()), ["feed", "file_name"])
+        keys = complete.select("feed", "file_name", "report_date", *position_columns())
+        mapped = join_small(fields, keys, ["feed", "file_name"])
         rows = apply_schema(mapped.select(*positional_fields(F.col("fields")), "report_date"), keep=["report_date"])
     rejected = resolved.where(F.col("status") != "ok").select(
         "file_id", "feed", "file_name", "report_date", "layout", "missing"
@@ -126,7 +128,7 @@ def counted_lines(landed: LandedTables, start=DEFAULT_START, end=DEFAULT_END) ->
     complete = resolve_headers(chosen.drop("report_date"), landed.layouts).where(F.col("status") == "ok")
     keys = complete.select("file_id", "feed", "report_date", *position_columns())
     width = complete.agg(F.max(F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()]))).first()[0]
-    lines = landed.lines.dropDuplicates(["file_id", "line_no"]).join(keys, "file_id")
+    lines = join_small(landed.lines.dropDuplicates(["file_id", "line_no"]), keys, "file_id")
     parsed = parse_lines(lines, int(width or 1))
     picked = parsed.select("file_id", "feed", "report_date", "line_no", *positional_fields(F.col("fields")))
     return typed_with_raw(picked)
@@ -212,7 +214,7 @@ def reconcile_relanded_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     sides = pairs.select("feed", "file_name", F.inline(both))
     distinct_lines = lines.dropDuplicates(["file_id", "line_no"])
-    per_text = distinct_lines.join(sides, "file_id").groupBy("feed", "file_name", "line").agg(
+    per_text = join_small(distinct_lines, sides, "file_id").groupBy("feed", "file_name", "line").agg(
         F.count(F.when(F.col("side") == 1, 1)).alias("n1"), F.count(F.when(F.col("side") == 2, 1)).alias("n2")
     )
     diff = per_text.groupBy("feed", "file_name").agg(

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulake.operators.joins import join_small
+
 WRITTEN_SCHEMA = "file_id long, path string, lines long"
 
 
@@ -116,4 +118,4 @@ def report_file_rows(files: DataFrame, lines: DataFrame, rel_path: Column) -> Da
     targets = files.select("file_id", rel_path.alias("rel_path"))
     heads = files.select("file_id", F.lit(0).alias("ord"), F.col("header").alias("text"))
     body = lines.select("file_id", F.col("line_no").alias("ord"), F.col("line").alias("text"))
-    return heads.unionByName(body).join(targets, "file_id", "inner")
+    return join_small(heads.unionByName(body), targets, "file_id")

@@ -25,6 +25,7 @@ from cumulake.operators.conform import (
     resolve_headers,
     typed_with_raw,
 )
+from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.workspace import new_workspace
 from cumulake.sources.tables import read_table
@@ -198,7 +199,7 @@ def type_landings(landings: DataFrame, lines: DataFrame, layouts: DataFrame) ->
     keys = resolved.select("file_id", "feed", "file_name", "report_date", *position_columns())
     widest = F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()])
     width = keys.agg(F.max(widest)).first()[0] or len(CANONICAL_COLUMNS)
-    joined = lines.dropDuplicates(["file_id", "line_no"]).join(keys, "file_id")
+    joined = join_small(lines.dropDuplicates(["file_id", "line_no"]), keys, "file_id")
     parsed = parse_lines(joined, width)
     picked = parsed.select("file_id", "feed", "file_name", "report_date", *positional_fields(F.col("fields")))
     typed = typed_with_raw(picked)
