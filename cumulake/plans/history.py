@@ -75,6 +75,12 @@ def daily_cases_by_place(full: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3)
     return recent.groupBy("Province_State", "Date").agg(F.sum(F.col("Cases").cast("bigint")).alias("cases"))
 
 
+def daily_cases(full: DataFrame, place: str, as_of=DEFAULT_AS_OF, months: int = 3) -> DataFrame:
+    """Histogram data for one place label: its recent cases per day."""
+    per_place = daily_cases_by_place(full, as_of, months).where(F.col("Province_State") == F.lit(place))
+    return per_place.select("Date", "cases")
+
+
 def case_heat_map(full: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recent cases per map point parsed from the grouped totals' coordinate key."""
     grouped = monthly_cases_grouped(full, as_of, DEFAULT_DAYS)
@@ -90,8 +96,10 @@ def case_heat_map(full: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return points.groupBy("lat", "lon").agg(F.sum("monthly_cases").alias("cases"))
 
 
-def current_status(full: DataFrame) -> DataFrame:
-    """The last row, in series order, of every coordinate key and place label."""
+def current_status(full: DataFrame, place: str | None = None) -> DataFrame:
+    """The last row, in series order, of every coordinate key and place label (or of one place)."""
+    if place is not None:
+        full = full.where(F.col("Province_State") == F.lit(place))
     payload = F.struct("Country_Region", "Last_Update", "Confirmed", "Incident_Rate", "Diff")
     # Among copies tied for last, the later one carries the zero increment.
     order = F.struct(*[F.col(c) for c in SERIES_ORDER], (F.col("Diff") == 0).alias("repeat"))

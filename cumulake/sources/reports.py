@@ -20,9 +20,18 @@ from cumulake.schema import CANONICAL_SCHEMA
 CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
 
 
+BOM = "﻿"
+
+
+def without_bom(df: DataFrame) -> DataFrame:
+    """Header names with a leading UTF-8 byte-order mark removed."""
+    renames = {c: c[len(BOM):] for c in df.columns if c.startswith(BOM)}
+    return df.withColumnsRenamed(renames) if renames else df
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """One day's report (or any CSV files) with header names; every column a string."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    return without_bom(spark.read.options(**CSV_OPTIONS).csv(path))
 
 
 def read_report_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +40,7 @@ def read_report_folder(spark: SparkSession, root: str) -> DataFrame:
     The header of each file is checked against the first file's, so files
     whose columns are in another order fail instead of silently swapping.
     """
-    return spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(f"{root.rstrip('/')}/*")
+    return without_bom(spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(f"{root.rstrip('/')}/*"))
 
 
 def report_date_of_path(path: Column) -> Column:
@@ -48,7 +57,7 @@ def read_report_range(
     runs on that column.  With ``header_check`` every file's header must match.
     """
     opts = dict(CSV_OPTIONS, enforceSchema="false" if header_check else "true")
-    df = spark.read.options(**opts).csv(f"{root.rstrip('/')}/*")
+    df = without_bom(spark.read.options(**opts).csv(f"{root.rstrip('/')}/*"))
     dated = df.withColumn("report_date", report_date_of_path(F.col("_metadata.file_path")))
     return dated.where((F.col("report_date") >= date_lit(start)) & (F.col("report_date") <= date_lit(end)))
 
