@@ -482,36 +482,38 @@ def case_outliers(full: DataFrame, threshold: float = 5.0, lookback: int = 28) -
     )
 
 
-def forecast_next_week_cases(full: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def forecast_next_week_cases(full: DataFrame, as_of=DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
     """Each country's positive cases for the last week, predicted from the weeks before.
 
-    The model is a damped trend on weekly totals: the latest full week before
-    the cutoff times its ratio to the week before, with the ratio clipped to
-    [0.5, 2] and shrunk halfway towards 1.  It is trained only on rows dated
-    before ``as_of - 7``; ``actual`` is the reported total of the held-out week.
+    The model is the median of the country's weekly totals over the ``weeks``
+    full weeks before the cutoff (weeks without cases count 0), which ignores a
+    single unusual week.  It is trained only on rows dated before
+    ``as_of - 7``; ``actual`` is the reported total of the held-out week.
     """
     cutoff = F.date_sub(date_lit(as_of), 7)
     day = utc_date("Last_Update")
-    positive = positive_increments(full).select("Country_Region", day.alias("Date"), F.col("Diff").cast("bigint").alias("d"))
+    positive = positive_increments(full).select(
+        "Country_Region", day.alias("Date"), F.col("Diff").cast("bigint").alias("d")
+    )
     countries = full.where(day < cutoff).select("Country_Region").distinct()
-    train = positive.where(F.col("Date") < cutoff)
-    last1 = F.sum(F.when(F.col("Date") >= F.date_sub(cutoff, 7), F.col("d")))
-    last2 = F.sum(F.when((F.col("Date") >= F.date_sub(cutoff, 14)) & (F.col("Date") < F.date_sub(cutoff, 7)), F.col("d")))
-    weeks = train.groupBy("Country_Region").agg(
-        F.coalesce(last1, F.lit(0)).alias("w1"), F.coalesce(last2, F.lit(0)).alias("w2")
-    )
-    ratio = F.when(F.col("w2") > 0, F.col("w1") / F.col("w2")).otherwise(F.lit(1.0))
-    ratio = F.least(F.greatest(ratio, F.lit(0.5)), F.lit(2.0))
-    damped = 1.0 + (ratio - 1.0) / 2.0
+    back = F.floor(F.datediff(cutoff, "Date") / 7).cast("int")
+    recent = positive.where((F.col("Date") < cutoff) & (back < int(weeks))).withColumn("week_back", back)
+    weekly = recent.groupBy("Country_Region", "week_back").agg(F.sum("d").alias("w"))
+    padded = countries.select(
+        "Country_Region", F.explode(F.sequence(F.lit(0), F.lit(int(weeks) - 1))).alias("week_back")
+    ).join(weekly, ["Country_Region", "week_back"], "left")
+    model = padded.groupBy("Country_Region").agg(
+        F.median(F.coalesce(F.col("w"), F.lit(0)).cast("double")).alias("predicted")
+    )
     actual = (
         positive.where((F.col("Date") >= cutoff) & (F.col("Date") < date_lit(as_of)))
         .groupBy("Country_Region")
         .agg(F.sum("d").alias("actual"))
     )
-    out = countries.join(weeks, "Country_Region", "left").join(actual, "Country_Region", "left")
+    out = model.join(actual, "Country_Region", "left")
     return out.select(
         "Country_Region",
-        F.greatest(F.coalesce(F.col("w1") * damped, F.lit(0.0)), F.lit(0.0)).cast("double").alias("predicted"),
+        F.greatest(F.col("predicted"), F.lit(0.0)).alias("predicted"),
         F.coalesce("actual", F.lit(0).cast("bigint")).alias("actual"),
     )
 

@@ -48,3 +48,8 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     return data_path("odd")
+
+
+@pytest.fixture(scope="session")
+def sf01_or_001():
+    return data_path("sf0.01")
