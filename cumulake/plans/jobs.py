@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulake.functions.scalars import date_lit
@@ -87,12 +87,13 @@ def load_dates(
         raise MissingReportError(missing)
 
     result = conform_reports(spark, landed, start, end)
-    observed = Observation("load")
-    rows = result.rows.observe(observed, F.count(F.lit(1)).alias("rows"))
     replaced = sorted(with_files)
     if replaced:
-        write_lake(rows, lake_uri)
-        loaded = int(observed.get["rows"])
+        write_lake(result.rows, lake_uri)
+        # Counted from the replaced partitions' Parquet footers, not by a second pass.
+        loaded = _lake_between(spark, lake_uri, start, end).join(
+            spark.createDataFrame([(d,) for d in replaced], "report_date date"), "report_date", "left_semi"
+        ).count()
         with_rows = {r[0] for r in result.rows.select("report_date").distinct().collect()}
         for day in replaced:
             if day not in with_rows:
