@@ -134,12 +134,14 @@ def series_neighbours(
     order = [F.col(c).asc_nulls_first() for c in order_by]
     within = Window.partitionBy(*keys, b).orderBy(*order)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both neighbours use growing frames (linear); "after" runs in reverse order.
+    reverse = Window.partitionBy(*keys, b).orderBy(*[F.col(c).desc_nulls_last() for c in order_by])
 
     data = df.withColumn(b, bucket).where(F.col(b).isNotNull()).withColumn("__v", value)
     data = (
         data.withColumn("__first", F.row_number().over(within) == 1)
         .withColumn("__in_before", F.last("__v", True).over(within.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("__in_after", F.first("__v", True).over(within.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("__in_after", F.last("__v", True).over(reverse.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("__b_first", F.first("__v", True).over(whole))
         .withColumn("__b_last", F.last("__v", True).over(whole))
     )
@@ -148,7 +150,9 @@ def series_neighbours(
         *keys,
         b,
         F.last("__b_last", True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("__c_before"),
-        F.first("__b_first", True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("__c_after"),
+        F.last("__b_first", True)
+        .over(Window.partitionBy(*keys).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__c_after"),
     )
     joined = data.join(carried, on=[*keys, b], how="inner")
     return joined.select(

@@ -55,14 +55,25 @@ def _positive_daily(full: DataFrame, key: str) -> DataFrame:
     )
 
 
+def spread_to_next_day(daily: DataFrame, key: str, date_col: str = "Date") -> DataFrame:
+    """Each (key, day) row repeated for every date up to the key's next present day.
+
+    Adds ``__origin``, the day the row came from.  One window over the
+    per-key-day table (bounded by the calendar) and an explode replace a
+    calendar join, so the source is computed once and no join is needed.
+    """
+    nxt = F.lead(date_col).over(Window.partitionBy(key).orderBy(date_col))
+    bounded = daily.withColumn("__upto", F.coalesce(F.date_sub(nxt, 1), F.col(date_col)))
+    bounded = bounded.withColumnRenamed(date_col, "__origin")
+    spread = bounded.withColumn(date_col, F.explode(F.sequence("__origin", "__upto")))
+    return spread.drop("__upto")
+
+
 def _gap_filled_daily(full: DataFrame, key: str = "Province_State") -> DataFrame:
     """Positive daily cases per ``key`` for every date from its first to its last, gaps 0."""
-    daily = _positive_daily(full, key)
-    calendar = daily.groupBy(key).agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
-    calendar = calendar.select(key, F.explode(F.sequence("lo", "hi")).alias("Date"))
-    return calendar.join(daily, [key, "Date"], "left").select(
-        key, "Date", F.coalesce("cases", F.lit(0).cast("bigint")).alias("cases")
-    )
+    spread = spread_to_next_day(_positive_daily(full, key), key)
+    cases = F.when(F.col("Date") == F.col("__origin"), F.col("cases")).otherwise(F.lit(0).cast("bigint"))
+    return spread.select(key, "Date", cases.alias("cases"))
 
 
 # Dashboard views.
@@ -371,17 +382,13 @@ def daily_series_filled(full: DataFrame) -> DataFrame:
     closing = full.groupBy("Coordinates", utc_date("Last_Update").alias("Date")).agg(
         F.max_by(F.struct("Confirmed"), _series_order_struct()).alias("close")
     )
-    span = closing.groupBy("Coordinates").agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
-    calendar = span.select("Coordinates", F.explode(F.sequence("lo", "hi")).alias("Date"))
-    filled = calendar.join(closing, ["Coordinates", "Date"], "left")
-    # One row per series-day: the window is bounded by the calendar, not the data.
-    w = Window.partitionBy("Coordinates").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
-    carried = F.last("close", ignorenulls=True).over(w)
-    return filled.select(
+    # Each day's closing count covers the dates up to the series' next day with rows.
+    spread = spread_to_next_day(closing, "Coordinates")
+    return spread.select(
         "Coordinates",
         "Date",
-        carried["Confirmed"].alias("Confirmed"),
-        F.col("close").isNull().alias("filled"),
+        F.col("close.Confirmed").alias("Confirmed"),
+        (F.col("Date") != F.col("__origin")).alias("filled"),
     )
 
 
@@ -457,14 +464,18 @@ def growth_rate_fit(full: DataFrame, as_of=DEFAULT_AS_OF, window_days: int = 28)
 
 def case_outliers(full: DataFrame, threshold: float = 5.0, lookback: int = 28) -> DataFrame:
     """Days whose cases are extreme against the label's preceding four weeks (median/MAD score)."""
-    daily = _gap_filled_daily(full, "Province_State")
+    return outliers_of_daily(_gap_filled_daily(full, "Province_State"), threshold, lookback)
+
+
+def outliers_of_daily(daily: DataFrame, threshold: float = 5.0, lookback: int = 28) -> DataFrame:
+    """Robust outlier scores of a gap-free ``Province_State``, ``Date``, ``cases`` table."""
     w = Window.partitionBy("Province_State").orderBy("Date").rowsBetween(-int(lookback), -1)
     hist = daily.select("*", F.collect_list("cases").over(w).alias("hist"))
     hist = hist.where(F.size("hist") == int(lookback))
     mid = int(lookback) // 2
 
     def median_of(arr: Column) -> Column:
-        s = F.array_sort(arr)
+        s = F.sort_array(arr)
         if int(lookback) % 2:
             return F.get(s, mid).cast("double")
         return (F.get(s, mid - 1) + F.get(s, mid)) / 2.0

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cumulake.functions.scalars import date_lit, utc_date
 from cumulake.operators.joins import join_small
 from cumulake.operators.series import positive_increments, series_neighbours
-from cumulake.plans.history import current_status, daily_new_cases
+from cumulake.plans.history import current_status, daily_new_cases, spread_to_next_day
 from cumulake.plans.marts import DEFAULT_AS_OF, fulldataset
 from cumulake.sources.tables import lake_rows
 
@@ -31,11 +31,9 @@ def country_daily_positive(full: DataFrame) -> DataFrame:
         .groupBy("Country_Region", utc_date("Last_Update").alias("Date"))
         .agg(F.sum(F.col("Diff").cast("bigint")).alias("cases"))
     )
-    span = daily.groupBy("Country_Region").agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
-    calendar = span.select("Country_Region", F.explode(F.sequence("lo", "hi")).alias("Date"))
-    return calendar.join(daily, ["Country_Region", "Date"], "left").select(
-        "Country_Region", "Date", F.coalesce("cases", F.lit(0).cast("bigint")).alias("cases")
-    )
+    spread = spread_to_next_day(daily, "Country_Region")
+    cases = F.when(F.col("Date") == F.col("__origin"), F.col("cases")).otherwise(F.lit(0).cast("bigint"))
+    return spread.select("Country_Region", "Date", cases.alias("cases"))
 
 
 def wave_segmentation(full: DataFrame, share_of_peak: float = 0.1, min_days: int = 7) -> DataFrame:
