@@ -4,7 +4,7 @@ Every job takes its dates as parameters (never the wall clock) and its
 folders as arguments.  Loads replace whole ``report_date`` partitions, so
 running a job twice, or again after it was stopped at any point, leaves the
 same lake.  The registered queries run each job on a fresh lake seeded from a
-tables folder's ``lake_rows`` and return what the job's contract describes.
+tables folder's ``lake_rows`` and return the rows or counts the job produced.
 """
 
 from __future__ import annotations

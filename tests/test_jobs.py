@@ -61,9 +61,9 @@ def test_ingest_day_twice_never_doubles(spark, sf0001):
 
 def test_backfill_survives_being_stopped(spark, sf0001):
     landed = ingest.LandedTables.read(spark, sf0001)
-    reference = fresh_lake(spark, sf0001)
-    jobs.backfill_year(spark, landed, reference, 2021, AS_OF)
-    want = spark_rows(read_lake(spark, reference))
+    uninterrupted = fresh_lake(spark, sf0001)
+    jobs.backfill_year(spark, landed, uninterrupted, 2021, AS_OF)
+    want = spark_rows(read_lake(spark, uninterrupted))
 
     lake = new_workspace(spark, "test-lake")
     sc = spark.sparkContext
