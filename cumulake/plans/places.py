@@ -14,9 +14,11 @@ combined aggregate), so the per-label work never grows with the rows:
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ from cumulake.sources.tables import lake_rows
 
 LABEL = ["Province_State", "Country_Region"]
 
+# Python workers run these functions without importing this package, so
+# they are shipped with the job by value instead of by module reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _normal_form(text: str) -> str:
     folded = unicodedata.normalize("NFKC", text).casefold()

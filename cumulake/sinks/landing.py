@@ -11,10 +11,12 @@ speculative task never leaves a partial file and readers never see one.
 from __future__ import annotations
 
 import gzip
+import sys
 import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from cumulake.operators.joins import join_small
 
 WRITTEN_SCHEMA = "file_id long, path string, lines long"
 
+# Python workers run these functions without importing this package, so
+# they are shipped with the job by value instead of by module reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _filesystem(root: str):
     import pyarrow.fs as pafs
