@@ -60,8 +60,12 @@ def test_typing_quality_counts_agree_with_quarantine(spark, sf001):
         (ingest.validate_report_headers_query, ingest.VALIDATE_REPORT_HEADERS_SQL),
     ],
 )
-def test_audit_matches_sql(spark, sf001, query, sql):
-    assert_same(query(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_audit_matches_sql(spark, name, query, sql):
+    from conftest import data_path
+
+    root = data_path(name)
+    assert_same(query(spark, root), root, sql)
 
 
 def test_archive_round_trips_byte_for_byte(spark, sf0001):
