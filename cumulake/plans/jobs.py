@@ -90,14 +90,14 @@ def load_dates(
     replaced = sorted(with_files)
     if replaced:
         write_lake(result.rows, lake_uri)
-        # Counted from the replaced partitions' Parquet footers, not by a second pass.
-        loaded = _lake_between(spark, lake_uri, start, end).join(
-            spark.createDataFrame([(d,) for d in replaced], "report_date date"), "report_date", "left_semi"
-        ).count()
         with_rows = {r[0] for r in result.rows.select("report_date").distinct().collect()}
         for day in replaced:
             if day not in with_rows:
                 empty_partition(spark, lake_uri, day)
+        # Counted from the replaced partitions' Parquet footers once all are in place.
+        loaded = _lake_between(spark, lake_uri, start, end).join(
+            spark.createDataFrame([(d,) for d in replaced], "report_date date"), "report_date", "left_semi"
+        ).count()
     else:
         loaded = 0
     log.info("loaded %d rows for %d report dates (%s to %s)", loaded, len(replaced), start, end)
