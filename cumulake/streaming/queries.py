@@ -47,7 +47,19 @@ def read_stream(
 
 
 def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process what is available, then stop.
+
+    A new query's state is split into one partition per core of the cluster
+    (its default parallelism) rather than the batch shuffle setting; the
+    count is recorded in the checkpoint, so restarts keep it.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    try:
+        q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
 
 
