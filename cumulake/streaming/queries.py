@@ -46,14 +46,13 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def _run(spark: SparkSession, query_writer, checkpoint: str) -> None:
     """Process what is available, then stop.
 
     A new query's state is split into one partition per core of the cluster
     (its default parallelism) rather than the batch shuffle setting; the
     count is recorded in the checkpoint, so restarts keep it.
     """
-    spark = SparkSession.getActiveSession()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     try:
@@ -103,7 +102,7 @@ def country_totals(latest: DataFrame) -> DataFrame:
 def run_latest_by_location(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Keep the latest counts of every location as the stream advances; return them."""
     writer = latest_by_location(stream).writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
-    _run(writer, checkpoint)
+    _run(spark, writer, checkpoint)
     return spark.read.parquet(out)
 
 
@@ -118,7 +117,7 @@ def run_country_totals(spark: SparkSession, stream: DataFrame, out: str, checkpo
     def write(batch: DataFrame, _batch_id: int) -> None:
         country_totals(batch).write.mode("overwrite").parquet(out)
 
-    _run(latest_by_location(stream).writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    _run(spark, latest_by_location(stream).writeStream.outputMode("complete").foreachBatch(write), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -145,7 +144,7 @@ def dedupe_rows(rows: DataFrame, columns: list[str] = LAKE_COLUMNS) -> DataFrame
 def run_dedupe(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Write each distinct lake row once to ``out`` (an exactly-once Parquet file sink)."""
     writer = dedupe_rows(stream).writeStream.outputMode("append").format("parquet").option("path", out)
-    _run(writer, checkpoint)
+    _run(spark, writer, checkpoint)
     return spark.read.schema(LAKE_SCHEMA).parquet(out)
 
 
@@ -169,7 +168,7 @@ def run_landing_counts_hourly(
     """Hourly landing counts; the default lateness covers the whole history, so nothing is dropped."""
     per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     counts = landing_counts_hourly(landings, per_file, lateness)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -190,7 +189,7 @@ def run_late_row_counts(
 ) -> DataFrame:
     """Finalised window counts (append mode): a window is written once the watermark passes it."""
     writer = late_row_counts(stream, lateness, window).writeStream.outputMode("append").format("parquet")
-    _run(writer.option("path", out), checkpoint)
+    _run(spark, writer.option("path", out), checkpoint)
     return spark.read.schema("window_start timestamp, window_end timestamp, rows bigint").parquet(out)
 
 
@@ -242,7 +241,7 @@ def run_ingest_reports(
             f"{folders.index}/batch={batch_id}"
         )
 
-    _run(landings.writeStream.foreachBatch(write), checkpoint)
+    _run(spark, landings.writeStream.foreachBatch(write), checkpoint)
     return current_ingested_rows(spark, folders)
 
 
