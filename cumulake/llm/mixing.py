@@ -25,6 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cumulake.llm.common import WORD, documents, packed, saved, unpacked, word_count
+from cumulake.operators.joins import join_small
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -120,7 +121,7 @@ def with_taken(sized: DataFrame, cuts: DataFrame) -> DataFrame:
     extra = F.when(ahead, F.col("size")).when(at_cut, F.least("cut_words", "size")).otherwise(0)
     taken = F.col("size") * F.col("epochs") + extra
     return (
-        sized.join(cuts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
+        join_small(sized, cuts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
         .withColumn("taken", taken.cast("long"))
         .drop("of", "epochs", "cut_key", "cut_id", "cut_words")
     )

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulake.llm.common import documents, packed, saved, unpacked
+from cumulake.operators.joins import join_small
 
 SPAN = "array<struct<start:int,place:int,kind:string,end:int>>"
 
@@ -145,7 +146,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         indexed = [r for r in rules if all(queries[r.kind])]
         found = saved(candidates(trigram_index(docs, trigrams), indexed))
         found = found.select(F.col("doc_id").alias("_of"), F.col("kinds").alias("_kinds"))
-        out = docs.join(found, F.col("doc_id") == F.col("_of"), "left")
+        out = join_small(docs, found, F.col("doc_id") == F.col("_of"), "left")
     text, spans = F.coalesce("text", F.lit("")), []
     for place, rule in enumerate(rules):
         may = F.array_contains("_kinds", rule.kind) if all(queries[rule.kind]) else F.lit(True)
