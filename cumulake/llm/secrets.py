@@ -184,10 +184,8 @@ def find_secrets_query(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the base kinds, and all spans."""
     found = find_secrets(documents(spark, root, "doc_id", "text"))
     base = F.filter("spans", lambda s: s["place"] < len(BASE_RULES))
-    counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["place"] == i)).cast("long").alias(f"n_{r.kind}")
-        for i, r in enumerate(BASE_RULES)
-    ]
+    kinds = F.col("spans.kind")
+    counts = [F.size(F.filter(kinds, F.lit(r.kind).__eq__)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
     return found.select(
         "doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans")
     )
