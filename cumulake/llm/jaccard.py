@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cumulake.llm.common import documents, saved
 from cumulake.llm.components import connected_components
+from cumulake.llm.groups import dealt, verified_links
 from cumulake.llm.words import mix, ngram_hashes, text_bytes, word_hashes
 from cumulake.operators.joins import join_small
 
@@ -34,8 +35,6 @@ NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
 HASHES = 256
-BLOCK_TEXTS = 256
-BLOCK_NGRAMS = 1_000_000
 ROWS_OUT = 1000
 
 
@@ -116,30 +115,15 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def _verify(similarity: float):
-    """Arrow function for one pair of blocks: each text's links and the smallest text it reaches by them."""
+def _similar(similarity: float):
+    """Which pairs of members, given by their n-gram sets, are similar enough."""
 
-    def run(table: pa.Table) -> pa.Table:
-        ids, once = np.unique(table["doc_id"].to_numpy(), return_index=True)
-        table = table.take(once)
-        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["grams"]]
+    def linked(members: pa.Table) -> np.ndarray:
+        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in members["grams"]]
         sizes = np.array([len(s) for s in sets])
-        common = common_counts(sets)
-        linked = common * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-6
-        np.fill_diagonal(linked, False)
-        block, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
-        if low[0] != high[0]:
-            # Pairs within one block are counted where that block meets itself.
-            linked &= block[:, None] != block
-        links, label = linked @ table["copies"].to_numpy(), ids.copy()
-        while True:
-            reached = np.minimum(label, np.where(linked, label, np.iinfo(np.int64).max).min(axis=1))
-            if (reached == label).all():
-                break
-            label = reached
-        return pa.table({"doc_id": ids, "links": links, "reached": label})
+        return common_counts(sets) * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-6
 
-    return run
+    return linked
 
 
 def near_duplicates(docs: DataFrame, n: int = NGRAM, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -153,7 +137,11 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, similarity: float = SIMILAR
     signature = "doc_id long, set_a long, set_b long, n_grams long, bands array<long>"
     sets = saved(texts.mapInArrow(_signatures(n, bands, rows), signature))
     same = ["set_a", "set_b"]
-    classes = saved(sets.where("n_grams > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("n_grams").alias("size")))
+    classes = saved(
+        sets.where("n_grams > 0")
+        .groupBy(*same)
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("n_grams").alias("size"))
+    )
 
     firsts = classes.select(*same, F.col("first").alias("doc_id"))
     keys = sets.join(firsts, [*same, "doc_id"], "left_semi").select("doc_id", F.explode("bands").alias("key"))
@@ -161,31 +149,15 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, similarity: float = SIMILAR
     edges = keys.join(heads, "key").where("doc_id > head").select("doc_id", "head")
     groups = connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
 
-    members = saved(groups.join(classes.select(F.col("first").alias("doc_id"), "copies", "size"), "doc_id"))
-    blocks = members.groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks")
-    )
-    placed = saved(
-        members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).drop("size")
-    )
-    found = join_small(texts.where("text is not null"), placed, "doc_id").mapInArrow(
-        _ngram_sets(n), "doc_id long, group long, copies long, blocks int, block int, grams binary"
-    )
-    met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (
-        found.withColumn("other", met)
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .drop("other", "blocks")
-    )
-    verified = saved(
-        pairs.groupBy("group", "low", "high").applyInArrow(_verify(similarity), "doc_id long, links long, reached long")
+    members = groups.join(classes.select(F.col("first").alias("doc_id"), "copies", "size"), "doc_id")
+    placed = dealt(members.withColumnRenamed("doc_id", "id"))
+    found = join_small(texts.withColumnRenamed("doc_id", "id"), placed, "id").mapInArrow(
+        _ngram_sets(n), "id long, group long, copies long, blocks int, block int, grams binary"
     )
-    links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    reached = connected_components(verified.where("reached < doc_id").select("doc_id", "reached"))
+    links, reached = verified_links(found, _similar(similarity))
 
     outcome = (
-        classes.join(links, F.col("first") == F.col("doc_id"), "left")
+        classes.join(links, F.col("first") == F.col("id"), "left")
         .join(reached, F.col("first") == F.col("node"), "left")
         .select(
             *same,
