@@ -41,6 +41,6 @@ def packed(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
 
 
-def unpacked(df: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` again, from rows that :func:`packed` made."""
-    return df.select(*[F.col(c if c in df.columns else f"_others.`{c}`").alias(c) for c in docs.columns])
+def unpacked(df: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns of ``docs`` again, from rows that :func:`packed` made with the same ``columns``."""
+    return df.select(*[F.col(c if c in columns else f"_others.`{c}`").alias(c) for c in docs.columns])

@@ -185,7 +185,7 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts in which no language can be told."""
     labelled = docs.where(~held_out(F.col("doc_id")))
     found = identify_languages(packed(docs, "doc_id", "text"), labelled)
-    return unpacked(found.where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score"), docs)
+    return unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs, "doc_id", "text")
 
 
 def identify_languages_query(spark: SparkSession, root: str) -> DataFrame:

@@ -149,7 +149,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
         .withColumn("text", F.when(left < F.col("size"), part).otherwise(F.col("text")))
     )
-    return unpacked(repeated, docs)
+    return unpacked(repeated, docs, "doc_id", "source", "text")
 
 
 def mix_sources_query(spark: SparkSession, root: str) -> DataFrame:

@@ -177,7 +177,7 @@ def without_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str =
 
     masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, ended)).otherwise(F.col("text"))
     found = find_secrets(packed(docs, "doc_id", "text"), rules)
-    return unpacked(found.withColumn("text", masked), docs)
+    return unpacked(found.withColumn("text", masked), docs, "doc_id", "text")
 
 
 def find_secrets_query(spark: SparkSession, root: str) -> DataFrame:

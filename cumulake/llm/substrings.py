@@ -39,7 +39,10 @@ STRETCHES = "shard int, ids binary, starts binary, sizes binary, words binary"
 
 
 class FMIndex:
-    """Backward search in a sequence of symbols, for patterns up to ``depth`` symbols long."""
+    """Backward search in a sequence of symbols, for patterns up to ``depth`` symbols long.
+
+    The sequence ends with symbol 0, which patterns don't have.
+    """
 
     def __init__(self, symbols: np.ndarray, depth: int):
         self.order = self._suffixes(symbols, depth)
