@@ -290,7 +290,9 @@ def _stretches(texts: list[bytes]) -> list[np.ndarray]:
 def fit(encoded: DataFrame, symbols: int, states: int = STATES, rounds: int = ROUNDS) -> Model:
     """Train on all rows of ``encoded``, beginning with a model of a bounded sample of them."""
     rng = np.random.default_rng(0)
-    sample = encoded.orderBy(F.xxhash64("doc_id")).select(F.substring("symbols", 1, 8 * STRETCH).alias("s")).limit(SAMPLE_TEXTS)
+    # About SAMPLE_TEXTS of them, whichever the size of the corpus.
+    chosen = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= SAMPLE_TEXTS / max(1, encoded.count())
+    sample = encoded.where(chosen).orderBy("doc_id").select(F.substring("symbols", 1, 8 * STRETCH).alias("s"))
     some = _stretches([bytes(r["s"]) for r in sample.collect()])
     model = Model.from_counts(rng.random(states), rng.random((states, states)) + 4 * np.eye(states), rng.random((states, symbols)))
     for _ in range(SAMPLE_ROUNDS if some else 0):
@@ -319,7 +321,7 @@ def fit(encoded: DataFrame, symbols: int, states: int = STATES, rounds: int = RO
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores of ``docs`` (``doc_id``, ``text``, ``held_out``); the model learns from rows that are not held out."""
     training = docs.where(~F.col("held_out"))
-    shards = max(8, docs.rdd.getNumPartitions() // 2)
+    shards = max(8, docs.rdd.getNumPartitions())
     counts = saved(word_counts(training, shards))
     hashes, n, tokens, words = frequent = frequent_words(counts)
     symbols = np.zeros(len(n), dtype=np.int64)
