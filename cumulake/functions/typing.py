@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Control characters U+0000-U+001F and the space, stripped from both ends of every field.
 EDGE_BLANKS = "".join(chr(i) for i in range(0x21))
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2})?)?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::[0-5]\d)?)?$"
 COUNT_PATTERN = r"^[+-]?\d+$"
 DOUBLE_PATTERN = r"^(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Inf(?:inity)?)$"
 

@@ -119,8 +119,8 @@ def latest_landings(files: DataFrame) -> DataFrame:
 
 
 def landing_rank(files: DataFrame) -> DataFrame:
-    """Landings numbered 1, 2, ... by ``landed_at`` within each feed and file name."""
-    w = Window.partitionBy("feed", "file_name").orderBy("landed_at", "file_id")
+    """Landings with a ``report_date``, numbered 1, 2, ... by ``landed_at`` within each feed and date."""
+    w = Window.partitionBy("feed", "report_date").orderBy("landed_at", "file_id")
     return files.withColumn("landing", F.row_number().over(w))
 
 

@@ -574,6 +574,11 @@ def daily_cases_by_place_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_
     return daily_cases_by_place(_full(spark, root), as_of, months)
 
 
+def daily_cases_query(spark: SparkSession, root: str, place: str = "Unassigned", as_of=DEFAULT_AS_OF, months: int = 3) -> DataFrame:
+    """New cases per day of one place."""
+    return daily_cases(fulldataset(lake_rows(spark, root)), place, as_of, months)
+
+
 def case_heat_map_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return case_heat_map(_full(spark, root), as_of)
 

@@ -31,7 +31,7 @@ from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_COLUMNS, CANONICAL_TYPES, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.landing import report_file_rows, write_text_files
 from cumulake.sinks.workspace import new_workspace
-from cumulake.sources.reports import parse_lines, read_landed_reports
+from cumulake.sources.reports import decoded_path, parse_lines, read_landed_reports
 from cumulake.sources.tables import read_table
 
 DEFAULT_START = dt.date(2020, 1, 22)
@@ -107,9 +107,8 @@ def conform_reports(
     if not width or not files_written:
         rows = _empty_lake(spark)
     else:
-        fields = read_landed_reports(spark, root, int(width))
-        keys = complete.select("feed", "file_name", "report_date", *position_columns())
-        mapped = join_small(fields, keys, ["feed", "file_name"])
+        keys = complete.select("feed", "file_name", "header", "report_date", *position_columns())
+        mapped = read_landed_reports(spark, root, keys, int(width))
         rows = apply_schema(mapped.select(*positional_fields(F.col("fields")), "report_date"), keep=["report_date"])
     rejected = resolved.where(F.col("status") != "ok").select(
         "file_id", "feed", "file_name", "report_date", "layout", "missing"
@@ -124,8 +123,7 @@ def counted_lines(landed: LandedTables, start=DEFAULT_START, end=DEFAULT_END) ->
     stored twice taken once; ``raw_<c>`` holds each canonical field's
     stripped text and ``<c>`` its typed value.
     """
-    chosen = latest_landings(files_in_range(landed.files, start, end))
-    complete = resolve_headers(chosen.drop("report_date"), landed.layouts).where(F.col("status") == "ok")
+    complete = counted_files(landed, start, end)
     keys = complete.select("file_id", "feed", "report_date", *position_columns())
     width = complete.agg(F.max(F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()]))).first()[0]
     lines = join_small(landed.lines.dropDuplicates(["file_id", "line_no"]), keys, "file_id")
@@ -151,20 +149,27 @@ def quarantine_bad_fields(counted: DataFrame) -> DataFrame:
     return exploded.where("bad").select("file_id", "line_no", "column", "raw_value")
 
 
-def typing_quality_by_file(counted: DataFrame) -> DataFrame:
-    """Per counted file: lines loaded, and how many lost a timestamp, count or other field."""
+def counted_files(landed: LandedTables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The files a load counts: the latest landings in range whose header is complete."""
+    chosen = latest_landings(files_in_range(landed.files, start, end))
+    return resolve_headers(chosen.drop("report_date"), landed.layouts).where(F.col("status") == "ok")
+
+
+def typing_quality_by_file(files: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per counted file: lines loaded, and how many lost a timestamp, count or other field (0 for a file without lines)."""
     typed_columns = [c for c in CANONICAL_COLUMNS if CANONICAL_TYPES[c] != "string"]
     bad = sum(
         (F.when(F.col(f"raw_{c}").isNotNull() & F.col(c).isNull(), 1).otherwise(0) for c in typed_columns),
         F.lit(0),
     )
-    return counted.groupBy("file_id", "feed", "report_date").agg(
+    per_file = counted.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count(F.when(F.col("Last_Update").isNull(), 1)).alias("null_last_update"),
         F.count(F.when(F.col("Confirmed").isNull(), 1)).alias("null_confirmed"),
         F.count(F.when(F.col("Deaths").isNull(), 1)).alias("null_deaths"),
         F.sum(bad).cast("bigint").alias("bad_fields"),
     )
+    return files.select("file_id", "feed", "report_date").join(per_file, "file_id", "left").na.fill(0)
 
 
 def validate_report_headers(files: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -279,7 +284,7 @@ def archive_raw_reports(spark: SparkSession, files: DataFrame, lines: DataFrame,
     summary_path = f"{archive_root.rstrip('/')}-written"
     written.write.mode("overwrite").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
-    back = spark.read.text(f"{archive_root.rstrip('/')}/*/*").select(F.col("_metadata.file_path").alias("p"))
+    back = spark.read.option("lineSep", "\n").text(f"{archive_root.rstrip('/')}/*/*").select(decoded_path().alias("p"))
     tail = F.concat_ws("/", *[F.element_at(F.split("p", "/"), i) for i in (-3, -2, -1)])
     counts = back.groupBy(tail.alias("rel")).agg((F.count(F.lit(1)) - 1).alias("line_count"))
     keyed = summary.withColumn(
@@ -302,7 +307,8 @@ def quarantine_bad_fields_query(spark: SparkSession, root: str, start=DEFAULT_ST
 
 
 def typing_quality_by_file_query(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return typing_quality_by_file(counted_lines(LandedTables.read(spark, root), start, end))
+    landed = LandedTables.read(spark, root)
+    return typing_quality_by_file(counted_files(landed, start, end), counted_lines(landed, start, end))
 
 
 def validate_report_headers_query(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +331,8 @@ def reconcile_relanded_files_query(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_lake_with_landed_query(spark: SparkSession, root: str) -> DataFrame:
     t = LandedTables.read(spark, root)
-    landed_rows = conform_reports(spark, t, DEFAULT_START, DEFAULT_END).rows
+    first, last = with_report_date(t.files).agg(F.min("report_date"), F.max("report_date")).first()
+    landed_rows = conform_reports(spark, t, first or DEFAULT_START, last or DEFAULT_END).rows
     return compare_lake_with_landed(read_table(spark, root, "lake_rows"), landed_rows, t.files)
 
 

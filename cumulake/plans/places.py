@@ -7,9 +7,8 @@ combined aggregate), so the per-label work never grows with the rows:
   pandas UDF (NFKC, full case folding, collapsed white space) and reports the
   normal forms written more than one way;
 * :func:`place_identity_resolution` finds the connected components of the
-  graph that links labels to the coordinate keys they were reported under, by
-  iterative min-label propagation over the distinct edges, cutting lineage
-  with ``checkpoint()`` in the cluster's checkpoint folder.
+  graph that links coordinate keys reported under one label, over edges that
+  are saved once.
 """
 
 from __future__ import annotations
@@ -19,12 +18,13 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulake.plans.marts import fulldataset
-from cumulake.sinks.workspace import checkpoint_root
+from cumulake.operators.components import connected_components
+from cumulake.plans.marts import enrich
+from cumulake.sinks.workspace import saved
 from cumulake.sources.tables import lake_rows
 
 LABEL = ["Province_State", "Country_Region"]
@@ -60,38 +60,28 @@ def place_name_variants(lake: DataFrame) -> DataFrame:
     return normed.join(variants, ["column", "normal_form"]).select("column", "normal_form", "label", "rows")
 
 
-def _ensure_checkpoints(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/cumulake-rdd")
-
-
-def place_identity_resolution(full: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def place_identity_resolution(placed: DataFrame) -> DataFrame:
     """Labels grouped into places linked by shared coordinate keys.
 
-    ``component`` is the least (binary order) coordinate key reachable from a
-    label, null when it has none; ``labels`` counts the labels of that
-    component.  Each round moves every label's component to its coordinates
-    and back, taking minima; it stops when a round changes nothing.  The
-    component table (one row per label) is checkpointed every round, so the
-    lineage stays one round long.
+    ``placed`` has the label columns and ``Coordinates``.  ``component`` is the
+    least (binary order) coordinate key reachable from a label, null when it has
+    none; ``labels`` counts the labels of that component.  Coordinate keys that
+    share a label are linked, so the graph holds keys only, one edge per label
+    and key.
     """
-    spark = full.sparkSession
-    _ensure_checkpoints(spark)
-    labels = full.select(*LABEL).distinct()
-    edges = full.where(F.col("Coordinates") != "").select(*LABEL, "Coordinates").distinct()
-    comp = edges.groupBy(*LABEL).agg(F.min("Coordinates").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        by_coord = edges.join(comp, LABEL).groupBy("Coordinates").agg(F.min("component").alias("c"))
-        new = edges.join(by_coord, "Coordinates").groupBy(*LABEL).agg(F.min("c").alias("component")).checkpoint()
-        old = comp.withColumnRenamed("component", "previous")
-        changed = new.join(old, LABEL).where(F.col("component") != F.col("previous")).limit(1).count()
-        comp = new
-        if not changed:
-            break
-    resolved = labels.join(comp, LABEL, "left")
+    pairs = saved(placed.select(*LABEL, "Coordinates").distinct())
+    located = pairs.where(F.col("Coordinates") != "")
+    heads = located.groupBy(*LABEL).agg(F.min("Coordinates").alias("head"))
+    edges = located.select("Coordinates", F.min("Coordinates").over(Window.partitionBy(*LABEL)).alias("head"))
+    linked = connected_components(edges)
+    comp = heads.join(linked, F.col("head") == F.col("node"), "left").select(
+        *LABEL, F.coalesce("component", "head").alias("component")
+    )
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("labels"))
-    out = resolved.join(sizes, "component", "left")
-    return out.select(*LABEL, "component", F.coalesce("labels", F.lit(1)).cast("bigint").alias("labels"))
+    # A label without coordinates is a place of its own.
+    alone = pairs.groupBy(*LABEL).agg(F.max(F.col("Coordinates") != "").alias("located")).where("not coalesce(located, false)")
+    nowhere = alone.select(*LABEL, F.lit(None).cast("string").alias("component"), F.lit(1).cast("bigint").alias("labels"))
+    return comp.join(sizes, "component").select(*LABEL, "component", F.col("labels").cast("bigint")).unionByName(nowhere)
 
 
 def place_name_variants_query(spark: SparkSession, root: str) -> DataFrame:
@@ -99,4 +89,4 @@ def place_name_variants_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def place_identity_resolution_query(spark: SparkSession, root: str) -> DataFrame:
-    return place_identity_resolution(fulldataset(lake_rows(spark, root)))
+    return place_identity_resolution(enrich(lake_rows(spark, root)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulake.functions.scalars import date_lit, report_date_from_name
+from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_SCHEMA
 
 # Quoting as the feeds publish it: '"' quotes a field, '""' is a quote inside one.
@@ -67,23 +68,29 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType = CANONI
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def read_landed_reports(spark: SparkSession, root: str, width: int) -> DataFrame:
-    """Every report file under ``root/<feed>/<file name>`` as positional fields.
+def decoded_path() -> Column:
+    """The path of the file a row came from, without the escapes that Spark puts in it."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
-    Each file's header line is skipped and its data fields land in
-    ``fields`` (an array of ``width`` strings) next to the ``feed`` and
-    ``file_name`` taken from the file's path, so every file can be mapped by
-    its own header.
+
+def read_landed_reports(spark: SparkSession, root: str, headers: DataFrame, width: int) -> DataFrame:
+    """Every data line under ``root/<feed>/<file name>`` as positional fields, blank lines included.
+
+    ``headers`` has the ``feed``, ``file_name`` and ``header`` of each file to
+    read, with what else its rows need; lines equal to their file's header are
+    not data.  ``fields`` is an array of ``width`` strings, so every file can be
+    mapped by its own header.
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(int(width), 1))])
     # Globbing the feed folders (not the files) keeps file listing on the driver.
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/*")
-    parts = F.split(F.col("_metadata.file_path"), "/")
-    return df.select(
-        F.element_at(parts, -2).alias("feed"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.array(*[F.col(f"_c{i}") for i in range(max(int(width), 1))]).alias("fields"),
+    text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*")
+    parts = F.split(decoded_path(), "/")
+    lines = text.select(
+        F.element_at(parts, -2).alias("feed"), F.element_at(parts, -1).alias("file_name"), F.col("value").alias("line")
     )
+    # Readers drop a byte-order mark at the start of a file.
+    is_header = F.ltrim(F.col("line"), F.lit(BOM)) == F.ltrim(F.col("header"), F.lit(BOM))
+    data = join_small(lines, headers, ["feed", "file_name"]).where(~is_header)
+    return parse_lines(data, width)
 
 
 def parse_lines(lines: DataFrame, width: int, line_col: str = "line") -> DataFrame:

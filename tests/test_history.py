@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cumulake.plans import history as h
 from oracle import assert_same
@@ -47,3 +48,10 @@ def test_query_matches_sql(spark, sf001, name):
 def test_query_matches_sql_on_odd_rows(spark, odd, name):
     query, sql = PAIRS[name]
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_one_place_equals_its_rows_among_all(spark, sf001):
+    places = h.daily_cases_by_place_query(spark, sf001)
+    place = places.groupBy("Province_State").count().orderBy(F.desc("count")).first()[0]
+    want = sorted((r.Date, r.cases) for r in places.where(F.col("Province_State") == place).collect())
+    assert want and sorted(map(tuple, h.daily_cases_query(spark, sf001, place).collect())) == want

@@ -1,11 +1,13 @@
 import datetime as dt
 import gzip
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
 
 from cumulake.plans import ingest
+from cumulake.sources.tables import lake_rows
 from oracle import assert_same, rows_of, spark_rows
 import brute
 
@@ -44,11 +46,37 @@ def test_quarantine_matches_plain_python(spark, odd):
     assert got == want
 
 
-def test_typing_quality_counts_agree_with_quarantine(spark, sf001):
-    quality = ingest.typing_quality_by_file_query(spark, sf001)
-    bad = ingest.quarantine_bad_fields_query(spark, sf001)
-    assert quality.agg({"bad_fields": "sum"}).first()[0] == bad.count()
-    assert quality.agg({"line_count": "sum"}).first()[0] == ingest.conform_reports_query(spark, sf001).count()
+def test_typing_quality_matches_plain_python(spark, sf001):
+    bad, lines = Counter(r[0] for r in brute.quarantine(sf001, START, END)), Counter(r[0] for r in brute.counted(sf001, START, END))
+    rows = ingest.typing_quality_by_file_query(spark, sf001).collect()
+    assert {r.file_id: (r.line_count, r.bad_fields) for r in rows} == {r.file_id: (lines[r.file_id], bad[r.file_id]) for r in rows}
+    complete = ingest.counted_files(ingest.LandedTables.read(spark, sf001))
+    assert len(rows) == complete.count() and any(r.line_count == 0 for r in rows)
+
+
+@pytest.fixture
+def awkward_landing(spark, sf0001):
+    """Made-up landings: blank lines, a feed with a space and a plus, second 60, one date as plain and gzip text."""
+    header = "Province_State,Country_Region,Last_Update,Confirmed,Deaths,Lat,Long_,Incident_Rate,Case_Fatality_Ratio"
+    at = dt.datetime(2021, 1, 3)
+    files = [(1, "feed b+c", "01-02-2021.csv", at, header), (2, "feed b+c", "01-02-2021.csv.gz", at, "\ufeff" + header)]
+    lines = [(1, 1, "P,C,2021-01-01 12:30:60,1,,,,,"), (1, 2, ""), (1, 3, "P,C,2021-01-01 12:30:59,2,,,,,"), (2, 1, "Q,C,,3,,,,,")]
+    return ingest.LandedTables(
+        spark.createDataFrame(files, "file_id long, feed string, file_name string, landed_at timestamp, header string"),
+        spark.createDataFrame(lines, "file_id long, line_no int, line string"),
+        ingest.LandedTables.read(spark, sf0001).layouts,
+    )
+
+
+def test_awkward_landings_load_every_line(spark, awkward_landing):
+    rows = ingest.conform_reports(spark, awkward_landing).rows.collect()
+    seen = sorted((r.Confirmed or 0, r.Last_Update and r.Last_Update.second) for r in rows)
+    assert seen == [(0, None), (1, None), (2, 59), (3, None)]
+
+
+def test_each_landing_has_its_own_archive(spark, awkward_landing, tmp_path):
+    out = ingest.archive_raw_reports(spark, awkward_landing.files, awkward_landing.lines, str(tmp_path)).collect()
+    assert {r.file_id: r.line_count for r in out} == {1: 3, 2: 1} and len({r.path for r in out}) == 2
 
 
 @pytest.mark.parametrize(
@@ -82,7 +110,12 @@ def test_archive_round_trips_byte_for_byte(spark, sf0001):
         assert r.line_count == len(body)
 
 
-def test_compare_lake_with_landed_sizes(spark, sf001):
-    out = ingest.compare_lake_with_landed_query(spark, sf001)
-    for r in out.collect():
-        assert r.lake_count - r.only_in_lake == r.landed_count - r.only_in_landed
+def test_compare_lake_with_landed_matches_plain_python(spark, odd):
+    lake, files = spark_rows(lake_rows(spark, odd)), pd.read_parquet(os.path.join(odd, "report_files.parquet"))
+    days = {r[-1] for r in lake} & set(files.file_name.map(brute.report_date))
+    landed = rows_of(brute.conform(odd, dt.date(1, 1, 1), dt.date(9999, 1, 1)))
+    a, b = (Counter(str(r) for r in side if r[-1] in days) for side in (lake, landed))
+    out = ingest.compare_lake_with_landed_query(spark, odd).collect()
+    assert {r.report_date for r in out} == days
+    got = [sum(r[k] for r in out) for k in ("lake_count", "landed_count", "only_in_lake", "only_in_landed")]
+    assert got == [a.total(), b.total(), (a - b).total(), (b - a).total()]
