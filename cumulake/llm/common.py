@@ -1,13 +1,15 @@
-"""Helpers that the operators share: table reading, checkpoints and words."""
+"""Helpers that the operators share: table reading, words and column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulake.sinks.workspace import checkpoint_root
+from cumulake.sinks.workspace import saved
 from cumulake.sources.tables import read_table
 
+__all__ = ["WORD", "documents", "packed", "saved", "unpacked", "word_count"]
+
 # A word is a run of characters other than a space, tab, line feed, vertical tab, form feed or carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,18 +20,6 @@ def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return table.select(*columns) if columns else table
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder.
-
-    Later reads come from the files, so a lost executor costs no recomputation
-    and sampled or ordered results stay as they are.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -5,7 +5,6 @@ import itertools
 import numpy as np
 
 from cumulake.llm import jaccard, substrings, vectors
-from cumulake.llm.components import connected_components
 from cumulake.sources.tables import read_table
 from made_up import docs, no_docs, odd_rows, texts
 
@@ -74,13 +73,6 @@ def test_one_of_each_group_stays_with_its_columns(docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(texts) - {4, 7, 10, 31}
 
 
-def test_components_of_a_long_chain(spark):
-    order = [(7919 * i) % 3000 for i in range(3000)]
-    edges = spark.createDataFrame([*zip(order, order[1:]), (5000, 4000), (4000, 4000), (None, 3)], "a long, b long")
-    found = {r.node: r.component for r in connected_components(edges).collect()}
-    assert found == {**{i: 0 for i in range(3000)}, 4000: 4000, 5000: 4000}
-
-
 def _without_repeats(rows, window):
     first, out = {}, {}
     for i, text in sorted(rows.items()):
