@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,10 +41,10 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 # White space, by code point.
-SPACES = "".join(
-    map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
-CACHED_WORDS = 200_000
+SPACES = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+SPACED = [chr(c) + " " for c in SPACES]
+SPACED_ASCII = [pair for pair in SPACED if pair.isascii()]
+CACHED_WORDS = 300_000
 ROWS_OUT = 1000
 
 
@@ -54,23 +54,19 @@ class WordIds(dict):
     def __init__(self, encoding):
         super().__init__()
         self.encoding = encoding
-        # A run of white space is split by what follows it, so such texts are encoded in one go.
-        self.spaced = re.compile(f"[{SPACES}] ")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = self.whole(" " + word)
+        ids = self[word] = array("H", self.encoding.encode_ordinary(" " + word)).tobytes()
         return ids
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u2").tobytes()
-
     def text(self, text: str) -> bytes:
+        # A run of white space is split by what follows it, so such texts are encoded in one go.
+        if "<|" in text or any(pair in text for pair in (SPACED_ASCII if text.isascii() else SPACED)):
+            return array("H", self.encoding.encode(text, allowed_special="all")).tobytes()
         first, *words = text.split(" ")
-        if "<|" in text or self.spaced.search(text):
-            return self.whole(text)
-        return self.whole(first) + b"".join(map(self.__getitem__, words))
+        return array("H", self.encoding.encode_ordinary(first)).tobytes() + b"".join(map(self.__getitem__, words))
 
 
 def encoding_of(ranks: bytes):
