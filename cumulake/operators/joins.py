@@ -4,7 +4,8 @@ Spark estimates a side's size from file sizes, and a gzip-compressed scan
 can look small enough to broadcast although it holds all the data.  These
 helpers count the small side first (it is metadata: one row per file or per
 key) and broadcast it only under a row bound; above the bound they ask for a
-sort-merge join, so the data side is never broadcast.
+sort-merge join, so the data side is never broadcast.  Counting runs the small
+side's plan, so one that is expensive to compute is saved before it is joined.
 """
 
 from __future__ import annotations

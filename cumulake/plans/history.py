@@ -42,6 +42,11 @@ def _full(spark: SparkSession, root: str) -> DataFrame:
     return fulldataset(lake_rows(spark, root))
 
 
+def _enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The dated history without increments, for queries that do not need them."""
+    return enrich(lake_rows(spark, root))
+
+
 def _series_order_struct() -> Column:
     return F.struct(*[F.col(c) for c in SERIES_ORDER])
 
@@ -126,6 +131,25 @@ def current_status(full: DataFrame, place: str | None = None) -> DataFrame:
     )
 
 
+def current_incidence(full: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """New cases per 100,000 people over the ``days`` days before ``as_of``, per coordinate key.
+
+    The population follows from the last row that has both a count and an
+    incidence rate; locations without such a row are left out.
+    """
+    day, rate, order = utc_date("Last_Update"), F.col("Incident_Rate"), _series_order_struct()
+    rated = (F.col("Confirmed") > 0) & (rate > 0) & (rate < float("inf"))
+    recent = (F.col("Diff") > 0) & (day >= F.date_sub(date_lit(as_of), int(days))) & (day < date_lit(as_of))
+    per_key = full.where(F.col("Coordinates") != "").groupBy("Coordinates").agg(
+        F.max_by(F.struct("Province_State", "Country_Region"), order).alias("place"),
+        F.max_by(F.col("Confirmed") * 100000.0 / rate, F.when(rated, order)).alias("population"),
+        F.coalesce(F.sum(F.when(recent, F.col("Diff").cast("bigint"))), F.lit(0)).cast("bigint").alias("cases"),
+    )
+    return per_key.where("population is not null").select(
+        "Coordinates", "place.*", "population", "cases", (F.col("cases") * 100000.0 / F.col("population")).alias("incidence")
+    )
+
+
 def incidence_ranking(full: DataFrame) -> DataFrame:
     """Locations of each country ranked by their latest incidence rate (ties share a rank)."""
     status = current_status(full).where(F.col("Incident_Rate").isNotNull() & ~F.isnan("Incident_Rate"))
@@ -426,14 +450,14 @@ def doubling_time(full: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Days for each series' count to double at its growth over the last week."""
     d1 = F.date_sub(date_lit(as_of), 1)
     d0 = F.date_sub(date_lit(as_of), 8)
-    filled = daily_series_filled(full).where(F.col("Date").isin(d0, d1))
-    pair = filled.groupBy("Coordinates").agg(
-        F.max(F.when(F.col("Date") == d0, 1)).alias("has0"),
-        F.max(F.when(F.col("Date") == d1, 1)).alias("has1"),
-        F.max(F.when(F.col("Date") == d0, F.col("Confirmed"))).alias("c0"),
-        F.max(F.when(F.col("Date") == d1, F.col("Confirmed"))).alias("c1"),
+    day = utc_date("Last_Update")
+    # The closing count of a date is that of the last row up to it; a series ends on its last day.
+    pair = full.groupBy("Coordinates").agg(
+        F.max(day).alias("last"),
+        F.max_by("Confirmed", F.when(day <= d0, _series_order_struct())).alias("c0"),
+        F.max_by("Confirmed", F.when(day <= d1, _series_order_struct())).alias("c1"),
     )
-    ok = (F.col("has0") == 1) & (F.col("has1") == 1) & (F.col("c0") > 0) & (F.col("c1") > F.col("c0"))
+    ok = (F.col("last") >= d1) & (F.col("c0") > 0) & (F.col("c1") > F.col("c0"))
     return pair.where(ok).select(
         "Coordinates",
         "c0",
@@ -555,15 +579,12 @@ def approx_heavy_places(full: DataFrame, as_of=DEFAULT_AS_OF, min_share: float =
     """Place labels holding at least ``min_share`` percent of recent cases.
 
     Totals combine map-side, so the label table is small; the shares are
-    exact, which meets any error bound.  The grand total is one scalar
-    computed first.
+    exact, which meets any error bound.
     """
     recent = cases_last_3m(full, as_of, DEFAULT_DAYS)
     per_label = recent.groupBy("Province_State").agg(F.sum(F.col("Cases").cast("bigint")).alias("cases"))
-    total = recent.agg(F.sum(F.col("Cases").cast("bigint"))).first()[0] or 0
-    if total == 0:
-        return per_label.where(F.lit(False)).select("Province_State", F.lit(0.0).alias("share"))
-    share = 100.0 * F.col("cases") / F.lit(total)
+    # The sum runs over one row per label.
+    share = 100.0 * F.col("cases") / F.sum("cases").over(Window.partitionBy())
     return per_label.select("Province_State", share.alias("share")).where(F.col("share") >= float(min_share))
 
 
@@ -587,6 +608,10 @@ def current_status_query(spark: SparkSession, root: str) -> DataFrame:
     return current_status(_full(spark, root))
 
 
+def current_incidence_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    return current_incidence(_full(spark, root), as_of, days)
+
+
 def incidence_ranking_query(spark: SparkSession, root: str) -> DataFrame:
     return incidence_ranking(_full(spark, root))
 
@@ -600,7 +625,7 @@ def case_rollup_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days:
 
 
 def stale_locations_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 14) -> DataFrame:
-    return stale_locations(_full(spark, root), as_of, days)
+    return stale_locations(_enriched(spark, root), as_of, days)
 
 
 def daily_new_cases_query(spark: SparkSession, root: str) -> DataFrame:
@@ -648,7 +673,7 @@ def increments_consistency_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_restarts_query(spark: SparkSession, root: str) -> DataFrame:
-    return series_restarts(_full(spark, root))
+    return series_restarts(_enriched(spark, root))
 
 
 def lake_year_counts_query(spark: SparkSession, root: str) -> DataFrame:
@@ -676,15 +701,15 @@ def first_case_date_by_country_query(spark: SparkSession, root: str) -> DataFram
 
 
 def daily_series_filled_query(spark: SparkSession, root: str) -> DataFrame:
-    return daily_series_filled(_full(spark, root))
+    return daily_series_filled(_enriched(spark, root))
 
 
 def interpolate_missing_counts_query(spark: SparkSession, root: str) -> DataFrame:
-    return interpolate_missing_counts(_full(spark, root))
+    return interpolate_missing_counts(_enriched(spark, root))
 
 
 def doubling_time_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return doubling_time(_full(spark, root), as_of)
+    return doubling_time(_enriched(spark, root), as_of)
 
 
 def growth_rate_fit_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -1022,3 +1047,23 @@ SELECT Province_State, Date, cases, CAST(m AS DOUBLE) AS median, CAST(d AS DOUBL
        (cases - m) / (1.4826 * d) AS z
 FROM mad WHERE d > 0 AND abs((cases - m) / (1.4826 * d)) > 5
 """
+
+CURRENT_INCIDENCE_SQL = f"""
+WITH full_history AS ({FULLDATASET_SQL}),
+placed AS (SELECT *, row_number() OVER (
+               PARTITION BY Coordinates
+               ORDER BY Last_Update NULLS FIRST, Confirmed NULLS FIRST, Country_Region NULLS FIRST,
+                        Province_State NULLS FIRST, Deaths NULLS FIRST, Incident_Rate NULLS FIRST,
+                        Case_Fatality_Ratio NULLS FIRST) AS place_in_series
+           FROM full_history WHERE Coordinates <> ''),
+per_key AS (SELECT Coordinates,
+                   arg_max({{'p': Province_State, 'c': Country_Region}}, place_in_series) AS label,
+                   arg_max(Confirmed * 100000.0 / Incident_Rate, place_in_series)
+                     FILTER (WHERE Confirmed > 0 AND Incident_Rate > 0 AND isfinite(Incident_Rate)) AS population,
+                   COALESCE(SUM(Diff) FILTER (WHERE Diff > 0 AND {_UTC_DATE} >= DATE '2023-02-21'
+                                              AND {_UTC_DATE} < DATE '2023-02-28'), 0) AS cases
+            FROM placed GROUP BY Coordinates)
+SELECT Coordinates, label.p AS Province_State, label.c AS Country_Region, population, CAST(cases AS BIGINT) AS cases,
+       cases * 100000.0 / population AS incidence
+FROM per_key WHERE population IS NOT NULL
+"""

@@ -4,8 +4,9 @@ The landed tables hold one row per report file (``report_files``: feed, file
 name, landing time, header) and one per data line (``report_lines``).
 :func:`conform_reports` writes each landing as the CSV file it was
 (``feed/file_name``, gzip when the name ends in ``.gz``), reads the files back
-in one positional scan and maps every file by its own header.  The audits
-below work on the same header resolution, so they agree with the load.
+in one positional scan and maps every file by its own header.  Report files
+that already lie in a folder (:class:`ReportFolder`) are read the same way.  The
+audits below work on the same header resolution, so they agree with the load.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from cumulake.operators.conform import (
 from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_COLUMNS, CANONICAL_TYPES, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.landing import report_file_rows, write_text_files
-from cumulake.sinks.workspace import new_workspace
-from cumulake.sources.reports import decoded_path, parse_lines, read_landed_reports
+from cumulake.sinks.workspace import new_workspace, saved
+from cumulake.sources.reports import decoded_path, parse_lines, read_landed_reports, report_headers
 from cumulake.sources.tables import read_table
 
 DEFAULT_START = dt.date(2020, 1, 22)
@@ -54,6 +55,31 @@ class LandedTables:
             read_table(spark, root, "report_layouts"),
         )
 
+    def dated_files(self, start, end) -> DataFrame:
+        """The landings whose file-name date lies in ``[start, end]``, with ``report_date``."""
+        return files_in_range(self.files, start, end)
+
+    def conform(self, start, end) -> ConformResult:
+        return conform_reports(self.files.sparkSession, self, start, end)
+
+
+@dataclass
+class ReportFolder:
+    """Report files at ``root/<feed>/<file name>``, plain or gzip, and the layouts to read them by."""
+
+    root: str
+    layouts: DataFrame
+
+    def dated_files(self, start, end) -> DataFrame:
+        """The files whose name's date lies in ``[start, end]``, with ``report_date`` and ``header``."""
+        headers = report_headers(self.layouts.sparkSession, self.root, _names_between(start, end))
+        return files_in_range(headers, start, end)
+
+    def conform(self, start, end) -> ConformResult:
+        """As :func:`conform_reports`, for the files as they lie in the folder."""
+        files = saved(self.dated_files(start, end)).drop("report_date").withColumn("file_id", F.lit(None).cast("long"))
+        return _conformed(resolve_headers(files, self.layouts), self.root, _names_between(start, end))
+
 
 @dataclass
 class ConformResult:
@@ -65,6 +91,13 @@ class ConformResult:
     landing_root: str
 
 
+def _names_between(start, end) -> str:
+    """A glob for the names of report files dated ``[start, end]``."""
+    first, last = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, end))
+    days = (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
+    return "*{" + ",".join(f"{d:%m-%d-%Y}" for d in days) + "}*"
+
+
 def files_in_range(files: DataFrame, start, end) -> DataFrame:
     """Landings whose file-name date lies in ``[start, end]``, with ``report_date``."""
     dated = with_report_date(files)
@@ -101,14 +134,19 @@ def conform_reports(
     written = land_reports(chosen, landed.lines, root)
     summary_path = f"{root}-written"
     written.write.mode("overwrite").parquet(summary_path)
+    return _conformed(resolved, root)
+
+
+def _conformed(resolved: DataFrame, root: str, names: str = "*") -> ConformResult:
+    """Typed rows of the files under ``root`` that ``resolved`` lists, each mapped by its own header."""
+    spark = resolved.sparkSession
     complete = resolved.where(F.col("status") == "ok")
     width = complete.agg(F.max(F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()]))).first()[0]
-    files_written = spark.read.parquet(summary_path).count()
-    if not width or not files_written:
+    if not width:
         rows = _empty_lake(spark)
     else:
         keys = complete.select("feed", "file_name", "header", "report_date", *position_columns())
-        mapped = read_landed_reports(spark, root, keys, int(width))
+        mapped = read_landed_reports(spark, root, keys, int(width), names)
         rows = apply_schema(mapped.select(*positional_fields(F.col("fields")), "report_date"), keep=["report_date"])
     rejected = resolved.where(F.col("status") != "ok").select(
         "file_id", "feed", "file_name", "report_date", "layout", "missing"

@@ -11,22 +11,24 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulake.functions.scalars import date_lit
+from cumulake.operators.conform import latest_landings, with_report_date
 from cumulake.plans.catalog import (
     ensure_database,
     register_external_table,
     replace_partitioned_table,
     table_counts,
 )
-from cumulake.plans.ingest import LandedTables, conform_reports, files_in_range
+from cumulake.plans.ingest import DEFAULT_START, LandedTables, ReportFolder, conform_reports, land_reports
+from cumulake.plans.history import lake_year_counts
 from cumulake.plans.marts import DEFAULT_AS_OF, DEFAULT_DAYS, cases_last_3m, fulldataset, monthly_cases_grouped
 from cumulake.sinks.files import empty_partition, seed_lake, write_csv_export, write_lake, write_mart
-from cumulake.sinks.workspace import new_workspace
+from cumulake.sinks.workspace import new_workspace, saved
 from cumulake.sources.tables import lake_rows, read_lake
 
 log = logging.getLogger(__name__)
@@ -66,7 +68,7 @@ def _as_date(value) -> dt.date:
 
 
 def load_dates(
-    spark: SparkSession, landed: LandedTables, lake_uri: str, start, end, on_missing: str = "error"
+    spark: SparkSession, landed: LandedTables | ReportFolder, lake_uri: str, start, end, on_missing: str = "error"
 ) -> LoadResult:
     """Conform the landed reports of ``[start, end]`` and replace their lake partitions.
 
@@ -80,13 +82,13 @@ def load_dates(
     if end < start:
         return LoadResult(start, end, [], [], 0, spark.createDataFrame([], "file_id long"))
     # At most one row per calendar day of the range reaches the driver.
-    with_files = {r[0] for r in files_in_range(landed.files, start, end).select("report_date").distinct().collect()}
+    with_files = {r[0] for r in landed.dated_files(start, end).select("report_date").distinct().collect()}
     calendar = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     missing = [d for d in calendar if d not in with_files]
     if missing and on_missing == "error":
         raise MissingReportError(missing)
 
-    result = conform_reports(spark, landed, start, end)
+    result = landed.conform(start, end)
     replaced = sorted(with_files)
     if replaced:
         write_lake(result.rows, lake_uri)
@@ -111,7 +113,7 @@ def backfill_range(year: int, as_of) -> tuple[dt.date, dt.date]:
 
 
 def backfill_year(
-    spark: SparkSession, landed: LandedTables, lake_uri: str, year: int, as_of, on_missing: str = "error"
+    spark: SparkSession, landed: LandedTables | ReportFolder, lake_uri: str, year: int, as_of, on_missing: str = "error"
 ) -> LoadResult:
     """Load one year of landed reports into the lake, replacing the loaded dates."""
     start, end = backfill_range(int(year), as_of)
@@ -130,12 +132,22 @@ def resume_backfill(
     return backfill_year(spark, landed, lake_uri, year, as_of, on_missing)
 
 
-def ingest_day(spark: SparkSession, landed: LandedTables, lake_uri: str, as_of, on_missing: str = "error") -> LoadResult:
+def ingest_day(
+    spark: SparkSession, landed: LandedTables | ReportFolder, lake_uri: str, as_of, on_missing: str = "error"
+) -> LoadResult:
     """Load the reports of the day before ``as_of`` and replace that day's partition."""
     day = _as_date(as_of) - dt.timedelta(days=1)
     return load_dates(spark, landed, lake_uri, day, day, on_missing)
 
 
+def catch_up_lake(spark: SparkSession, landed: LandedTables, lake_uri: str, as_of) -> LoadResult:
+    """Load every landed report date before ``as_of`` that the lake has no row of; other dates stay as they are."""
+    present = read_lake(spark, lake_uri).select("report_date").distinct()
+    missed = with_report_date(landed.files).join(present, "report_date", "left_anti").drop("report_date")
+    end = _as_date(as_of) - dt.timedelta(days=1)
+    return load_dates(spark, replace(landed, files=saved(missed)), lake_uri, DEFAULT_START, end, "skip")
+
+
 def rebuild_marts(
     spark: SparkSession, lake: DataFrame, out_root: str, as_of=DEFAULT_AS_OF, single_file: bool = False
 ) -> DataFrame:
@@ -185,6 +197,11 @@ def export_marts_csv(spark: SparkSession, grouped: DataFrame, path: str) -> Data
 # Queries over a tables folder: each job on a fresh lake seeded from lake_rows.
 
 
+def _database_of(work: str) -> str:
+    """A database of its own for each run, so no run replaces tables that another result still reads."""
+    return f"{DEFAULT_DATABASE}_{work.rsplit('-', 1)[-1]}"
+
+
 def _seeded_lake(spark: SparkSession, root: str) -> str:
     lake = new_workspace(spark, "lake")
     seed_lake(spark, lake_rows(spark, root), lake)
@@ -215,21 +232,22 @@ def rebuild_marts_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 def publish_tables_query(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, database: str = DEFAULT_DATABASE
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, database: str | None = None
 ) -> DataFrame:
     work = new_workspace(spark, "publish")
     rebuild_marts(spark, lake_rows(spark, root), f"{work}/marts", as_of)
-    return publish_tables(spark, f"{work}/marts", database, f"{work}/warehouse")
+    return publish_tables(spark, f"{work}/marts", database or _database_of(work), f"{work}/warehouse")
 
 
-def fulldataset_partitioned_query(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def fulldataset_partitioned_query(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     work = new_workspace(spark, "partitioned")
+    database = database or _database_of(work)
     ensure_database(spark, database, f"{work}/warehouse")
     return replace_partitioned_table(fulldataset(lake_rows(spark, root)), f"`{database}`.fulldataset_partitioned")
 
 
 def daily_refresh_query(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, database: str = DEFAULT_DATABASE
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, database: str | None = None
 ) -> DataFrame:
     """Ingest the day before ``as_of`` (skipping a missing day), rebuild, publish; return the grouped totals."""
     work = new_workspace(spark, "refresh")
@@ -237,10 +255,53 @@ def daily_refresh_query(
     seed_lake(spark, lake_rows(spark, root), lake)
     ingest_day(spark, LandedTables.read(spark, root), lake, as_of, on_missing="skip")
     rebuild_marts(spark, read_lake(spark, lake), f"{work}/marts", as_of)
-    publish_tables(spark, f"{work}/marts", database, f"{work}/warehouse")
+    publish_tables(spark, f"{work}/marts", database or _database_of(work), f"{work}/warehouse")
     return spark.read.parquet(f"{work}/marts/monthly_cases_grouped")
 
 
+def catch_up_lake_query(spark: SparkSession, root: str, as_of=dt.date(2023, 3, 10)) -> DataFrame:
+    """Load the landed dates that the lake lacks, rebuild the outputs once and return the rows of those dates."""
+    work = new_workspace(spark, "catch-up")
+    lake = f"{work}/lake"
+    seed_lake(spark, lake_rows(spark, root), lake)
+    result = catch_up_lake(spark, LandedTables.read(spark, root), lake, as_of)
+    rebuild_marts(spark, read_lake(spark, lake), f"{work}/marts", as_of)
+    return read_lake(spark, lake).where(F.col("report_date").isin(result.replaced))
+
+
+def initial_load_from_folder_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load a folder of report files into an empty lake, rebuild and publish the outputs; return the full history.
+
+    The folder is first written from the landed tables: the latest landing of each feed's file name.
+    """
+    work, landed = new_workspace(spark, "first-load"), LandedTables.read(spark, root)
+    land_reports(latest_landings(landed.files), landed.lines, f"{work}/reports").write.parquet(f"{work}/written")
+    lake, end = f"{work}/lake", _as_date(as_of) - dt.timedelta(days=1)
+    load_dates(spark, ReportFolder(f"{work}/reports", landed.layouts), lake, DEFAULT_START, end, "skip")
+    rows = read_lake(spark, lake)
+    for row in lake_year_counts(rows).orderBy("year").collect():
+        log.info("loaded %d rows for %d", row["row_count"], row["year"])
+    rebuild_marts(spark, rows, f"{work}/marts", as_of)
+    publish_tables(spark, f"{work}/marts", _database_of(work), f"{work}/warehouse")
+    return spark.read.parquet(f"{work}/marts/fulldataset")
+
+
+def audit_published_totals_query(
+    spark: SparkSession, root: str, known_at=dt.datetime(2023, 1, 4, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Recent totals per place as the landings known at ``known_at`` gave them, beside what all landings give."""
+    landed, as_of = LandedTables.read(spark, root), known_at.date()
+
+    def totals(files: DataFrame, name: str) -> DataFrame:
+        rows = conform_reports(spark, replace(landed, files=files), DEFAULT_START, as_of - dt.timedelta(days=1)).rows
+        return monthly_cases_grouped(fulldataset(saved(rows)), as_of, DEFAULT_DAYS).withColumnRenamed("monthly_cases", name)
+
+    then = totals(landed.files.where(F.col("landed_at") <= F.lit(known_at)), "cases_then")
+    both = then.unionByName(totals(landed.files, "cases_now"), allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("cases_then", "cases_now")]
+    return both.groupBy("Coordinates", "Province_State").agg(*sums)
+
+
 def export_marts_csv_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     grouped = monthly_cases_grouped(fulldataset(lake_rows(spark, root)), as_of, DEFAULT_DAYS)
     return export_marts_csv(spark, grouped, f"{new_workspace(spark, 'export')}/monthly_cases_grouped_csv")

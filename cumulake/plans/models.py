@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cumulake.functions.scalars import date_lit, utc_date
 from cumulake.operators.joins import join_small
+from cumulake.sinks.workspace import saved
 from cumulake.operators.series import positive_increments, series_neighbours
 from cumulake.plans.history import current_status, daily_new_cases, spread_to_next_day
 from cumulake.plans.marts import DEFAULT_AS_OF, fulldataset
@@ -103,14 +104,14 @@ def location_clusters(lake: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz)
     model = KMeans(k=max(1, min(int(k), n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     assigned = model.transform(features)
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("locations"))
     centers = [(i, *c.tolist()) for i, c in enumerate(model.clusterCenters())]
     center_rows = spark.createDataFrame(centers, "cluster int, cx double, cy double, cz double").select(
         "cluster",
         F.degrees(F.atan2("cz", F.sqrt(F.col("cx") ** 2 + F.col("cy") ** 2))).alias("center_lat"),
         F.degrees(F.atan2("cy", "cx")).alias("center_lon"),
     )
-    sized = assigned.withColumn("locations", F.count(F.lit(1)).over(Window.partitionBy("cluster")))
-    out = join_small(sized, center_rows, "cluster")
+    out = join_small(assigned, saved(center_rows.join(sizes, "cluster")), "cluster")
     return out.select(
         "Lat",
         "Long_",
@@ -131,14 +132,14 @@ def report_anomaly_model(full: DataFrame, threshold: float = 6.0, accuracy: int
     standard units (MAD times 1.4826, at least 1); days with ``|score|``
     above ``threshold`` are returned for review, downward revisions included.
     """
-    daily = daily_new_cases(full).where(F.col("new_cases").isNotNull())
+    daily = saved(daily_new_cases(full).where(F.col("new_cases").isNotNull()))
     key = ["Coordinates", "Province_State"]
     medians = daily.groupBy(*key).agg(F.percentile_approx("new_cases", 0.5, accuracy).alias("median"))
-    with_m = join_small(daily, medians, key)
+    with_m = join_small(daily, saved(medians), key)
     mads = with_m.groupBy(*key).agg(
         F.percentile_approx(F.abs(F.col("new_cases") - F.col("median")), 0.5, accuracy).alias("mad")
     )
-    scored = join_small(with_m, mads, key)
+    scored = join_small(with_m, saved(mads), key)
     scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(1.0))
     scored = scored.withColumn("score", (F.col("new_cases") - F.col("median")) / scale)
     return scored.where(F.abs("score") > float(threshold)).select(
@@ -163,7 +164,7 @@ def revision_training_rows(full: DataFrame) -> DataFrame:
         F.avg((F.col("Diff") < 0).cast("double")).alias("revision_rate"),
         F.count(F.lit(1)).alias("rows"),
     )
-    rows = join_small(near, per_place, key)
+    rows = join_small(near, saved(per_place), key)
     return rows.select(
         *key,
         "Last_Update",
@@ -185,13 +186,13 @@ def revision_risk_model(full: DataFrame, as_of=DEFAULT_AS_OF, holdout_days: int
     lower).  Every location's latest row (as in ``current_status``) is then
     scored.
     """
-    rows = revision_training_rows(full)
+    rows = saved(revision_training_rows(full))
     assembler = VectorAssembler(inputCols=REVISION_FEATURES, outputCol="features")
     train = rows.where(F.col("revised").isNotNull() & (utc_date("Last_Update") < F.date_sub(date_lit(as_of), int(holdout_days))))
     model = LogisticRegression(featuresCol="features", labelCol="revised", maxIter=50, regParam=0.01).fit(
         assembler.transform(train)
     )
-    latest = current_status(full).select("Coordinates", "Province_State", "Last_Update")
+    latest = saved(current_status(full).select("Coordinates", "Province_State", "Last_Update"))
     candidates = join_small(rows, latest, ["Coordinates", "Province_State", "Last_Update"], "left_semi")
     scored = model.transform(assembler.transform(candidates))
     risk = vector_to_array("probability")[1]

@@ -73,30 +73,46 @@ def decoded_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def read_landed_reports(spark: SparkSession, root: str, headers: DataFrame, width: int) -> DataFrame:
+def report_headers(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+    """One row per report file at ``root/<feed>/<file name>``: ``feed``, ``file_name`` and its first line, ``header``.
+
+    ``names`` is a glob for the file names to look at.
+    """
+    text = spark.read.options(lineSep="\n", pathGlobFilter=names).text(f"{root.rstrip('/')}/*")
+    # Row numbers rise within a partition, and a file's first block lies in one partition.
+    first = text.where("_metadata.file_block_start = 0").select(
+        decoded_path().alias("path"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("n")
+    )
+    parts = F.split("path", "/")
+    return first.groupBy("path").agg(F.min_by("line", "n").alias("header")).select(
+        F.element_at(parts, -2).alias("feed"), F.element_at(parts, -1).alias("file_name"), "header"
+    )
+
+
+def read_landed_reports(spark: SparkSession, root: str, headers: DataFrame, width: int, names: str = "*") -> DataFrame:
     """Every data line under ``root/<feed>/<file name>`` as positional fields, blank lines included.
 
     ``headers`` has the ``feed``, ``file_name`` and ``header`` of each file to
     read, with what else its rows need; lines equal to their file's header are
     not data.  ``fields`` is an array of ``width`` strings, so every file can be
-    mapped by its own header.
+    mapped by its own header.  ``names`` is a glob for the file names to read.
     """
     # Globbing the feed folders (not the files) keeps file listing on the driver.
-    text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*")
+    text = spark.read.options(lineSep="\n", pathGlobFilter=names).text(f"{root.rstrip('/')}/*")
     parts = F.split(decoded_path(), "/")
     lines = text.select(
         F.element_at(parts, -2).alias("feed"), F.element_at(parts, -1).alias("file_name"), F.col("value").alias("line")
     )
     # Readers drop a byte-order mark at the start of a file.
     is_header = F.ltrim(F.col("line"), F.lit(BOM)) == F.ltrim(F.col("header"), F.lit(BOM))
-    data = join_small(lines, headers, ["feed", "file_name"]).where(~is_header)
-    return parse_lines(data, width)
+    # Parsed before the join: filters on typed values reach the join, and would repeat the parsing there.
+    return join_small(parse_lines(lines, width), headers, ["feed", "file_name"]).where(~is_header)
 
 
 def parse_lines(lines: DataFrame, width: int, line_col: str = "line") -> DataFrame:
     """CSV lines already held in a table, parsed into ``fields`` exactly as the file reader does."""
     ddl = ", ".join(f"_c{i} string" for i in range(max(int(width), 1)))
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
-    parsed = F.from_csv(F.col(line_col), ddl, opts)
-    fields = F.array(*[parsed[f"_c{i}"] for i in range(max(int(width), 1))])
-    return lines.withColumn("fields", fields)
+    parsed = lines.withColumn("__parsed", F.from_csv(F.col(line_col), ddl, opts))
+    fields = F.array(*[F.col(f"__parsed._c{i}") for i in range(max(int(width), 1))])
+    return parsed.withColumn("fields", fields).drop("__parsed")

@@ -8,6 +8,7 @@ PAIRS = {
     "daily_cases_by_place": (h.daily_cases_by_place_query, h.DAILY_CASES_BY_PLACE_SQL),
     "case_heat_map": (h.case_heat_map_query, h.CASE_HEAT_MAP_SQL),
     "current_status": (h.current_status_query, h.CURRENT_STATUS_SQL),
+    "current_incidence": (h.current_incidence_query, h.CURRENT_INCIDENCE_SQL),
     "incidence_ranking": (h.incidence_ranking_query, h.INCIDENCE_RANKING_SQL),
     "top_places_recent": (h.top_places_recent_query, h.TOP_PLACES_RECENT_SQL),
     "case_rollup": (h.case_rollup_query, h.CASE_ROLLUP_SQL),

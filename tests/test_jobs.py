@@ -3,10 +3,11 @@ import time
 
 import pytest
 from pyspark import InheritableThread
+from pyspark.sql import functions as F
 
 from cumulake.plans import ingest, jobs, marts
 from cumulake.sinks.files import seed_lake
-from cumulake.sinks.workspace import new_workspace
+from cumulake.sinks.workspace import new_workspace, saved
 from cumulake.sources.tables import lake_rows, read_lake
 from oracle import spark_rows
 
@@ -129,3 +130,38 @@ def test_export_round_trip(spark, sf001):
     assert exported.where("Coordinates = ''").count() == grouped.where("Coordinates = ''").count() > 0
 
 
+def test_load_from_a_folder_equals_load_from_the_tables(spark, sf0001):
+    full = jobs.initial_load_from_folder_query(spark, sf0001)
+    landed = ingest.LandedTables.read(spark, sf0001)
+    rows = ingest.conform_reports(spark, landed, ingest.DEFAULT_START, AS_OF - dt.timedelta(days=1)).rows
+    assert spark_rows(full) == spark_rows(marts.fulldataset(saved(rows)))
+
+
+def test_catching_up_loads_only_missed_dates(spark, sf0001):
+    landed, lake = ingest.LandedTables.read(spark, sf0001), new_workspace(spark, "test-lake")
+    gap = "report_date BETWEEN '2021-03-01' AND '2021-03-20'"
+    kept = lake_rows(spark, sf0001).where(f"NOT {gap}")
+    seed_lake(spark, kept, lake)
+    result = jobs.catch_up_lake(spark, landed, lake, AS_OF)
+    assert dt.date(2021, 3, 5) in result.replaced
+    loaded = ingest.conform_reports(spark, landed, dt.date(2021, 3, 1), dt.date(2021, 3, 20)).rows
+    assert spark_rows(read_lake(spark, lake).where(gap)) == spark_rows(loaded)
+    others = [r.report_date for r in kept.select("report_date").distinct().collect()]
+    assert spark_rows(read_lake(spark, lake).where(F.col("report_date").isin(others))) == spark_rows(kept)
+
+
+def test_a_date_whose_files_hold_no_rows_is_emptied(spark, sf0001):
+    landed, lake = ingest.LandedTables.read(spark, sf0001), fresh_lake(spark, sf0001)
+    no_lines = ingest.LandedTables(landed.files, landed.lines.where("false"), landed.layouts)
+    result = jobs.ingest_day(spark, no_lines, lake, AS_OF)
+    assert result.replaced == [AS_OF - dt.timedelta(days=1)] and result.rows_loaded == 0
+    assert read_lake(spark, lake).where(F.col("report_date") == result.start).count() == 0
+
+
+def test_audit_shows_what_later_landings_changed(spark, sf0001):
+    audit = jobs.audit_published_totals_query(spark, sf0001)
+    landed, as_of = ingest.LandedTables.read(spark, sf0001), dt.date(2023, 1, 4)
+    now = ingest.conform_reports(spark, landed, ingest.DEFAULT_START, as_of - dt.timedelta(days=1)).rows
+    want = marts.monthly_cases_grouped(marts.fulldataset(saved(now)), as_of)
+    assert spark_rows(audit.where("cases_now > 0").drop("cases_then")) == spark_rows(want)
+    assert audit.where("cases_then > 0").count() > 0
