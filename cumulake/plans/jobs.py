@@ -93,8 +93,13 @@ def load_dates(
     if replaced:
         write_lake(result.rows, lake_uri)
         with_rows = {r[0] for r in result.rows.select("report_date").distinct().collect()}
+        # Only dates that still hold rows need emptying; a load without any rows may find no lake to read.
+        held = set(replaced)
+        if with_rows:
+            dates = _lake_between(spark, lake_uri, start, end).select("report_date").distinct()
+            held = {r[0] for r in dates.collect()}
         for day in replaced:
-            if day not in with_rows:
+            if day in held and day not in with_rows:
                 empty_partition(spark, lake_uri, day)
         # Counted from the replaced partitions' Parquet footers once all are in place.
         loaded = _lake_between(spark, lake_uri, start, end).join(
