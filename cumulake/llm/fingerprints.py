@@ -11,8 +11,8 @@ block, so each block gets a table of its own, keyed by its value.  Equal
 fingerprints are one row there, however many documents share them.
 
 Defined results: null and empty texts have the all-zero fingerprint.  Equal texts
-have equal fingerprints.  Rows that repeat a document id vote together.  Empty
-tables give empty results.
+have equal fingerprints.  Of rows that repeat a document id, the first by text
+counts; rows without an id are left out.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Ids are dealt into ranges.  The first document of each range is also sent to
     the range before it, so no range needs another.
     """
-    ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+    ranged = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "range", F.floor(F.col("doc_id") / IDS_PER_RANGE)
     )
     firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("first"))
@@ -113,12 +113,15 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     firsts = saved(firsts.select("first", F.coalesce(F.lag("range").over(order), last).alias("range")))
     follow = join_small(ranged.drop("range"), firsts.withColumnRenamed("first", "doc_id"), "doc_id")
     both = ranged.withColumn("sent", F.lit(0)).unionByName(follow.dropDuplicates(["doc_id"]).withColumn("sent", F.lit(1)))
-    by_id = W.partitionBy("range").orderBy("sent", "doc_id")
+    by_id = W.partitionBy("range").orderBy("sent", "doc_id", "text")
+    before = F.struct(F.lag("sent").over(by_id), F.lag("doc_id").over(by_id))
     return (
-        both.withColumn("next_text", F.lead("text").over(by_id))
+        both.withColumn("repeats", before == F.struct("sent", "doc_id"))
+        .where("not coalesce(repeats, false)")
+        .withColumn("next_text", F.lead("text").over(by_id))
         .withColumn("next_id", F.lead("doc_id").over(by_id))
         .where("sent = 0")
-        .drop("range", "sent")
+        .drop("range", "sent", "repeats")
     )
 
 

@@ -13,7 +13,8 @@ block reports, per text, how many links it found and the smallest linked text.
 Defined results: words are compared as they are.  A text of fewer than ``n``
 words is one n-gram.  A text without words (null, empty, white space) links with
 nothing.  Equal texts are linked.  A row that repeats a document id counts as one
-more copy.  Empty tables give empty results.
+more copy; a row without an id links with its copies only.  Empty tables give empty
+results.
 """
 
 from __future__ import annotations
@@ -173,9 +174,13 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM, similarity: float = SIMILAR
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs, **options).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id stay or go together.  Rows without an id stay.
+    """
+    first = F.bool_or(F.col("doc_id") == F.col("class_id"))
+    gone = near_duplicates(docs, **options).groupBy("doc_id").agg(first.alias("first")).where("not first")
+    return docs.join(gone, "doc_id", "left_anti")
 
 
 def near_duplicates_query(spark: SparkSession, root: str) -> DataFrame:

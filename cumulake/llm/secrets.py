@@ -12,7 +12,8 @@ to the shared checkpoint folder and holds no text.
 
 Defined results: a null text counts as empty and has no spans.  Spans give code
 points, with an exclusive end.  Rows that repeat a document id each keep their
-own row.  Empty tables give empty results.
+own row; rows without an id are searched for every rule.  Empty tables give
+empty results.
 """
 
 from __future__ import annotations
@@ -149,7 +150,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         out = join_small(docs, found, F.col("doc_id") == F.col("_of"), "left")
     text, spans = F.coalesce("text", F.lit("")), []
     for place, rule in enumerate(rules):
-        may = F.array_contains("_kinds", rule.kind) if all(queries[rule.kind]) else F.lit(True)
+        indexed = all(queries[rule.kind])
+        may = F.col("doc_id").isNull() | F.array_contains("_kinds", rule.kind) if indexed else F.lit(True)
         spans.append(
             F.when(may & text.rlike(rule.pattern), rule_spans(text, rule, place)).otherwise(F.array().cast(SPAN))
         )

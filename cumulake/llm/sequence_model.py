@@ -14,7 +14,8 @@ are looked up in the task itself.
 
 Defined results: letters A-Z are lower-cased.  A null text counts as empty and has
 one token, the end.  Without training texts every word is unknown.  Rows that
-repeat a document id are scored together.  Empty tables give empty results.
+repeat a document id, or have none, are scored each on its own.  Empty tables give
+empty results.
 """
 
 from __future__ import annotations
@@ -134,6 +135,11 @@ def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.bincount(np.repeat(np.arange(texts), np.diff(bounds)), weights=values, minlength=texts)
 
 
+def _word_sums(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A hash of each text's words, whatever their order; every text has a token."""
+    return pa.array(np.add.reduceat(tokens, bounds[:-1]).view(np.int64) if len(bounds) > 1 else np.zeros(0, np.int64))
+
+
 def encode(docs: DataFrame, frequent: tuple, symbols: np.ndarray) -> DataFrame:
     """Each text's symbols (16-bit, as bytes) and its sums over frequent words.
 
@@ -143,7 +149,7 @@ def encode(docs: DataFrame, frequent: tuple, symbols: np.ndarray) -> DataFrame:
     """
     hashes, counts = frequent[:2]
     shared = docs.sparkSession.sparkContext.broadcast((hashes, counts, symbols))
-    schema = "doc_id long, held_out boolean, n_tokens long, n_rare long, known long, logs double, rare_logs double, symbols binary"
+    schema = "doc_id long, held_out boolean, words long, n_tokens long, n_rare long, known long, logs double, rare_logs double, symbols binary"
     names = [f.split()[0] for f in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +163,7 @@ def encode(docs: DataFrame, frequent: tuple, symbols: np.ndarray) -> DataFrame:
                 [
                     batch.column("doc_id"),
                     batch.column("held_out"),
+                    _word_sums(tokens, bounds),
                     pa.array(np.diff(bounds).astype(np.int64)),
                     pa.array(_per_text(symbol == 0, bounds).astype(np.int64)),
                     pa.array(_per_text(count > 0, bounds).astype(np.int64)),
@@ -171,7 +178,10 @@ def encode(docs: DataFrame, frequent: tuple, symbols: np.ndarray) -> DataFrame:
 
 
 def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int) -> DataFrame:
-    """Sums over each text's words that are not frequent: ``logs`` of log10(count + 1) and how many are ``known``."""
+    """Sums over each text's words that are not frequent: ``other_logs`` of log10(count + 1) and how many are ``other_known``.
+
+    A text is told by its document id (0 for null) and the hash of its words.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent[0])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,19 +189,21 @@ def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int
             tokens, bounds = _tokens(batch.column("text"))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             often = shared.value
+            sums = _word_sums(tokens, bounds).to_numpy()
             left = _look_up(tokens, often, np.ones(len(often), dtype=bool), False) == 0
             tokens, owner = tokens[left], owner[left]
-            of, ids = _shard(tokens, shards), batch.column("doc_id").to_numpy(zero_copy_only=False)
+            of, ids = _shard(tokens, shards), batch.column("doc_id").fill_null(0).to_numpy()
             order = np.argsort(of, kind="stable")
             tokens, owner, of = tokens[order], owner[order], of[order]
             rows: list[tuple] = []
             for k in np.unique(of):
                 a, b = np.searchsorted(of, [k, k + 1])
                 texts, n = np.unique(owner[a:b], return_counts=True)
-                rows.append((k, ids[texts].astype(np.int64).tobytes(), n.astype(np.int64).tobytes(), tokens[a:b].tobytes()))
-            kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                rows.append((k, ids[texts].tobytes(), sums[texts].tobytes(), n.astype(np.int64).tobytes(), tokens[a:b].tobytes()))
+            kinds = (pa.int32(), *[pa.binary()] * 4)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["shard", "ids", "sizes", "tokens"]
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                names=["shard", "ids", "words", "sizes", "tokens"],
             )
 
     def sums(asked: pa.Table, counted: pa.Table) -> pa.Table:
@@ -199,18 +211,23 @@ def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int
         if counted.num_rows:
             known = np.frombuffer(counted["hashes"][0].as_py(), dtype=np.uint64)
             counts = np.frombuffer(counted["counts"][0].as_py(), dtype=np.int64)
-        out = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
-        for ids, sizes, tokens in zip(asked["ids"], asked["sizes"], asked["tokens"]):
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+        for ids, words, sizes, tokens in zip(*[asked[c] for c in ("ids", "words", "sizes", "tokens")]):
             bounds = np.concatenate([[0], np.cumsum(np.frombuffer(sizes.as_py(), dtype=np.int64))])
             count = _look_up(np.frombuffer(tokens.as_py(), dtype=np.uint64), known, counts, 0)
             logs, seen = _per_text(np.log10(count + 1.0), bounds), _per_text(count > 0, bounds)
-            out.append((np.frombuffer(ids.as_py(), dtype=np.int64), logs, seen.astype(np.int64)))
-        ids, logs, seen = (np.concatenate(x) for x in zip(*out))
-        return pa.table({"doc_id": ids, "logs": logs, "known": seen})
-
-    asked = docs.select("doc_id", "text").mapInArrow(deal, "shard int, ids binary, sizes binary, tokens binary")
-    parts = asked.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(sums, "doc_id long, logs double, known long")
-    return parts.groupBy("doc_id").agg(F.sum("logs").alias("other_logs"), F.sum("known").alias("other_known"))
+            ids, words = (np.frombuffer(x.as_py(), dtype=np.int64) for x in (ids, words))
+            out.append((ids, words, logs, seen.astype(np.int64)))
+        table = pa.table([np.concatenate(x) for x in zip(*out)], names=["of", "of_words", "logs", "known"])
+        # Rows that repeat a document have equal sums.
+        once = table.group_by(["of", "of_words"]).aggregate([("logs", "min"), ("known", "min")])
+        return once.select(["of", "of_words", "logs_min", "known_min"]).rename_columns(table.column_names)
+
+    asked = docs.select("doc_id", "text").mapInArrow(deal, "shard int, ids binary, words binary, sizes binary, tokens binary")
+    parts = asked.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(
+        sums, "of long, of_words long, logs double, known long"
+    )
+    return parts.groupBy("of", "of_words").agg(F.sum("logs").alias("other_logs"), F.sum("known").alias("other_known"))
 
 
 class Model:
@@ -340,7 +357,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     logs, known = F.coalesce("other_logs", F.lit(0.0)), F.coalesce("other_known", F.lit(0))
     return (
         encoded.withColumn("path", F.arrow_udf(forward, "double")("symbols"))
-        .join(others, "doc_id", "left")
+        .join(others, (F.coalesce("doc_id", F.lit(0)) == F.col("of")) & (F.col("words") == F.col("of_words")), "left")
         .select(
             "doc_id",
             "held_out",

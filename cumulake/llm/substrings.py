@@ -14,7 +14,8 @@ smallest document id says whether an earlier document has it.
 Defined results: words are compared as they are.  Null and empty texts have no
 words.  Texts shorter than a window stay whole.  Equal texts with a window or more
 lose everything but their first copy.  Windows are judged on the input.  Rows that
-repeat a document id are the same document.  Empty tables give empty results.
+repeat a document id are the same document; rows without an id stay whole.  Empty
+tables give empty results.
 """
 
 from __future__ import annotations
@@ -273,15 +274,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     smaller id has.  Kept words are joined by one space.
     """
     texts = docs.select("doc_id", "text")
+    searched = texts.where("doc_id is not null")
     same = [F.xxhash64("text", F.lit(k)).alias(f"same_{k}") for k in (0, 1)]
-    hashed = saved(texts.where("text is not null").select("doc_id", *same))
+    hashed = saved(searched.where("text is not null").select("doc_id", *same))
     firsts = hashed.groupBy("same_0", "same_1").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = hashed.join(firsts, ["same_0", "same_1"]).where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")).distinct()
     copies = saved(copies)
 
     shards = max(8, -(-hashed.count() // SHARD_ROWS))
-    anchors = shared_anchors(texts, shards, window, anchor).join(copies, "doc_id", "left_anti")
-    stretches = texts.join(anchors, "doc_id").mapInArrow(_stretches(shards, window, anchor), STRETCHES)
+    anchors = shared_anchors(searched, shards, window, anchor).join(copies, "doc_id", "left_anti")
+    stretches = searched.join(anchors, "doc_id").mapInArrow(_stretches(shards, window, anchor), STRETCHES)
     found = stretches.groupBy("shard").applyInArrow(_search(window), "doc_id long, windows binary")
     windows = saved(found.groupBy("doc_id").agg(F.collect_list("windows").alias("windows")))
     marked = texts.join(windows.join(copies, "doc_id", "full"), "doc_id", "left")
