@@ -8,7 +8,9 @@ from a model fitted to a small bounded sample, so few passes suffice.  The scale
 forward recursion then gives the exact probability of each whole text.
 
 Word counts cover the whole corpus, too many to broadcast.  They are dealt into
-shards by word hash, and the words of each text are looked up there.  Words
+shards by word hash, and the words of each text are looked up there.  The number of
+shards follows from that of different words, so texts aren't cut finer as the
+corpus grows; instead each shard is copied for several groups of texts.  Words
 frequent enough to overload a shard are few, by their share of all tokens, and
 are looked up in the task itself.
 
@@ -33,6 +35,7 @@ from cumulake.llm.words import text_bytes, word_hashes
 STATES = 8
 SYMBOLS = 4096
 FREQUENT = 50_000
+SHARD_WORDS = 1 << 20
 STRETCH = 128
 SAMPLE_TEXTS = 1000
 SAMPLE_ROUNDS = 20
@@ -69,6 +72,15 @@ def _merged(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
+def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes and counts of all rows of a table of counts."""
+    hashes, counts = (
+        np.concatenate([np.frombuffer(x.as_py(), dtype=kind) for x in table[c]])
+        for c, kind in (("hashes", np.uint64), ("counts", np.int64))
+    )
+    return hashes, counts
+
+
 def word_counts(texts: DataFrame, shards: int) -> DataFrame:
     """Counts of all tokens of ``texts``, one row per shard with sorted word hashes and their counts as bytes."""
 
@@ -83,11 +95,7 @@ def word_counts(texts: DataFrame, shards: int) -> DataFrame:
             )
 
     def merge(table: pa.Table) -> pa.Table:
-        hashes, counts = (
-            np.concatenate([np.frombuffer(x.as_py(), dtype=kind) for x in table[c]])
-            for c, kind in (("hashes", np.uint64), ("counts", np.int64))
-        )
-        hashes, counts = _merged(hashes, counts)
+        hashes, counts = _merged(*_joined(table))
         return pa.table(
             {"shard": table["shard"].slice(0, 1).cast(pa.int32()), "hashes": [hashes.tobytes()], "counts": [counts.tobytes()]}
         )
@@ -177,10 +185,12 @@ def encode(docs: DataFrame, frequent: tuple, symbols: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, schema)
 
 
-def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int) -> DataFrame:
+def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int, groups: int) -> DataFrame:
     """Sums over each text's words that are not frequent: ``other_logs`` of log10(count + 1) and how many are ``other_known``.
 
     A text is told by its document id (0 for null) and the hash of its words.
+    ``shards`` divides the number of shards that ``counts`` has.  Each is copied for
+    ``groups`` groups of texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent[0])
 
@@ -189,17 +199,18 @@ def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int
             tokens, bounds = _tokens(batch.column("text"))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             often = shared.value
-            sums = _word_sums(tokens, bounds).to_numpy()
+            same = _word_sums(tokens, bounds).to_numpy()
             left = _look_up(tokens, often, np.ones(len(often), dtype=bool), False) == 0
             tokens, owner = tokens[left], owner[left]
-            of, ids = _shard(tokens, shards), batch.column("doc_id").fill_null(0).to_numpy()
+            of = _shard(tokens, shards) * groups + same[owner] % groups
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
             order = np.argsort(of, kind="stable")
             tokens, owner, of = tokens[order], owner[order], of[order]
             rows: list[tuple] = []
             for k in np.unique(of):
                 a, b = np.searchsorted(of, [k, k + 1])
                 texts, n = np.unique(owner[a:b], return_counts=True)
-                rows.append((k, ids[texts].tobytes(), sums[texts].tobytes(), n.astype(np.int64).tobytes(), tokens[a:b].tobytes()))
+                rows.append((k, ids[texts].tobytes(), same[texts].tobytes(), n.astype(np.int64).tobytes(), tokens[a:b].tobytes()))
             kinds = (pa.int32(), *[pa.binary()] * 4)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
@@ -209,8 +220,7 @@ def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int
     def sums(asked: pa.Table, counted: pa.Table) -> pa.Table:
         known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         if counted.num_rows:
-            known = np.frombuffer(counted["hashes"][0].as_py(), dtype=np.uint64)
-            counts = np.frombuffer(counted["counts"][0].as_py(), dtype=np.int64)
+            known, counts = _merged(*_joined(counted))
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
         for ids, words, sizes, tokens in zip(*[asked[c] for c in ("ids", "words", "sizes", "tokens")]):
             bounds = np.concatenate([[0], np.cumsum(np.frombuffer(sizes.as_py(), dtype=np.int64))])
@@ -224,7 +234,11 @@ def other_words(docs: DataFrame, counts: DataFrame, frequent: tuple, shards: int
         return once.select(["of", "of_words", "logs_min", "known_min"]).rename_columns(table.column_names)
 
     asked = docs.select("doc_id", "text").mapInArrow(deal, "shard int, ids binary, words binary, sizes binary, tokens binary")
-    parts = asked.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(
+    copy = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    copied = counts.withColumn("copy", copy).select(
+        (F.col("shard") % shards * groups + F.col("copy")).cast("int").alias("shard"), "hashes", "counts"
+    )
+    parts = asked.groupBy("shard").cogroup(copied.groupBy("shard")).applyInArrow(
         sums, "of long, of_words long, logs double, known long"
     )
     return parts.groupBy("of", "of_words").agg(F.sum("logs").alias("other_logs"), F.sum("known").alias("other_known"))
@@ -338,7 +352,8 @@ def fit(encoded: DataFrame, symbols: int, states: int = STATES, rounds: int = RO
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores of ``docs`` (``doc_id``, ``text``, ``held_out``); the model learns from rows that are not held out."""
     training = docs.where(~F.col("held_out"))
-    shards = max(8, docs.rdd.getNumPartitions())
+    # Powers of two, so that shards can be joined.
+    shards = 1 << max(3, (docs.rdd.getNumPartitions() - 1).bit_length())
     counts = saved(word_counts(training, shards))
     hashes, n, tokens, words = frequent = frequent_words(counts)
     symbols = np.zeros(len(n), dtype=np.int64)
@@ -353,7 +368,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     base_each = float(np.log10(tokens + words + 1))
     rare_each = float(np.log10(tokens - int(n[top].sum()) + words - len(top) + 1))
-    others = other_words(docs, counts, frequent, shards)
+    joined = min(shards, 1 << max(3, (words // SHARD_WORDS).bit_length()))
+    others = other_words(docs, counts, frequent, joined, shards // joined)
     logs, known = F.coalesce("other_logs", F.lit(0.0)), F.coalesce("other_known", F.lit(0))
     return (
         encoded.withColumn("path", F.arrow_udf(forward, "double")("symbols"))
