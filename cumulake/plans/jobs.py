@@ -195,8 +195,9 @@ def export_marts_csv(spark: SparkSession, grouped: DataFrame, path: str) -> Data
     """Write the grouped totals as CSV with a header, replacing the export; return it read back."""
     write_csv_export(grouped.select("Coordinates", "Province_State", "monthly_cases"), path)
     schema = "Coordinates string, Province_State string, monthly_cases bigint"
-    # A distinct null marker keeps a quoted empty field ('""') as the empty string.
-    return spark.read.schema(schema).options(header="true", escape='"', nullValue="\\N").csv(path)
+    # Labels are stripped of control characters, so this null marker equals none of them, nor the empty string.
+    options = {"header": "true", "escape": '"', "nullValue": "\0", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 # Queries over a tables folder: each job on a fresh lake seeded from lake_rows.

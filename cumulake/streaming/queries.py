@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulake.functions.scalars import coordinates_key, place_label
+from cumulake.functions.scalars import coordinates_key, date_lit, place_label
 from cumulake.operators.conform import (
     latest_landings,
     position_columns,
@@ -26,6 +26,7 @@ from cumulake.operators.conform import (
     typed_with_raw,
 )
 from cumulake.operators.joins import join_small
+from cumulake.plans.ingest import DEFAULT_END, DEFAULT_START
 from cumulake.schema import CANONICAL_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.workspace import new_workspace
 from cumulake.sources.tables import read_table
@@ -151,24 +152,36 @@ def run_dedupe(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str
 # Landing counts per hour.
 
 
-def landing_counts_hourly(landings: DataFrame, lines_per_file: DataFrame, lateness: str) -> DataFrame:
-    """Files and lines landed per UTC hour, by landing time, with a watermark of ``lateness``."""
-    joined = landings.join(lines_per_file, "file_id", "left").withColumn(
-        "lines", F.coalesce("lines", F.lit(0).cast("bigint"))
+def landing_events(landings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Landed files and data lines as one stream; a line may arrive before, with or after its file."""
+    return landings.unionByName(lines.select("file_id", "line_no", "line"), allowMissingColumns=True)
+
+
+def landing_sizes(events: DataFrame) -> DataFrame:
+    """When each file landed, how many rows list it and how many lines it has."""
+    return events.groupBy("file_id").agg(
+        F.min("landed_at").alias("landed_at"), F.count("feed").alias("files"), F.count("line_no").alias("lines")
     )
-    counted = joined.withWatermark("landed_at", lateness).groupBy(F.window("landed_at", "1 hour")).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines")
+
+
+def landing_counts_hourly(sizes: DataFrame) -> DataFrame:
+    """Files and lines landed per UTC hour, by the landing time of the file."""
+    counted = sizes.where("landed_at is not null").groupBy(F.window("landed_at", "1 hour")).agg(
+        F.sum("files").alias("files"), F.sum("lines").alias("lines")
     )
     return counted.select(F.col("window.start").alias("hour_start"), "files", "lines")
 
 
 def run_landing_counts_hourly(
-    spark: SparkSession, landings: DataFrame, lines: DataFrame, out: str, checkpoint: str, lateness: str = "3650 days"
+    spark: SparkSession, landings: DataFrame, lines: DataFrame, out: str, checkpoint: str
 ) -> DataFrame:
-    """Hourly landing counts; the default lateness covers the whole history, so nothing is dropped."""
-    per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    counts = landing_counts_hourly(landings, per_file, lateness)
-    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
+    """Hourly landing counts; the state is one row per file, so nothing is ever too late to count."""
+
+    def write(sizes: DataFrame, _batch_id: int) -> None:
+        landing_counts_hourly(sizes).write.mode("overwrite").parquet(out)
+
+    sizes = landing_sizes(landing_events(landings, lines))
+    _run(spark, sizes.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -198,10 +211,11 @@ def run_late_row_counts(
 
 @dataclass
 class IngestFolders:
-    """Where a continuous ingest keeps its typed rows and its landing index."""
+    """Where a continuous ingest keeps its typed rows, its landing index and lines whose file is yet to come."""
 
     rows: str
     index: str
+    waiting: str
 
 
 def type_landings(landings: DataFrame, lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -212,9 +226,9 @@ def type_landings(landings: DataFrame, lines: DataFrame, layouts: DataFrame) ->
     width = keys.agg(F.max(widest)).first()[0] or len(CANONICAL_COLUMNS)
     joined = join_small(lines.dropDuplicates(["file_id", "line_no"]), keys, "file_id")
     parsed = parse_lines(joined, width)
-    picked = parsed.select("file_id", "feed", "file_name", "report_date", *positional_fields(F.col("fields")))
+    picked = parsed.select("file_id", "line_no", "feed", "file_name", "report_date", *positional_fields(F.col("fields")))
     typed = typed_with_raw(picked)
-    return typed.select("file_id", "feed", "file_name", *LAKE_COLUMNS)
+    return typed.select("file_id", "line_no", "feed", "file_name", *LAKE_COLUMNS)
 
 
 def run_ingest_reports(
@@ -227,30 +241,39 @@ def run_ingest_reports(
 ) -> DataFrame:
     """Type landings as they arrive; a later landing of a feed's file replaces the earlier one.
 
-    Every micro-batch writes the typed rows of its landings under its batch
-    id and records them in a landing index; the current copy of a file is its
-    latest landing in the index.  A replayed batch overwrites its own folder,
-    so a restart neither loses nor doubles rows.
+    Every micro-batch records its files in a landing index and writes the typed
+    rows of its lines under its batch id.  Lines that arrive before their file
+    wait, and are typed with the batch that brings it.  The current copy of a
+    file is its latest landing in the index.  A replayed batch overwrites its
+    own folders, so a restart neither loses nor doubles rows.
     """
 
+    def up_to(folder: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(folder).where(F.col("batch") <= batch_id)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_landings(batch.select("file_id", "feed", "file_name", "landed_at", "header"))
-        typed = type_landings(newest, lines, layouts)
+        files = batch.where("feed is not null").select(*REPORT_FILES_SCHEMA.names)
+        files.write.mode("overwrite").parquet(f"{folders.index}/batch={batch_id}")
+        known = up_to(folders.index, batch_id)
+        arrived = batch.where("line_no is not null").select(*REPORT_LINES_SCHEMA.names)
+        early = join_small(arrived, known.select("file_id"), "file_id", "left_anti")
+        early.write.mode("overwrite").parquet(f"{folders.waiting}/batch={batch_id}")
+        waited = up_to(folders.waiting, batch_id - 1) if batch_id else arrived.limit(0)
+        new = known.where(F.col("batch") == batch_id).select("file_id")
+        due = join_small(waited.select(*arrived.columns), new, "file_id", "left_semi")
+        typed = type_landings(latest_landings(known.drop("batch")), arrived.unionByName(due), layouts)
         typed.write.mode("overwrite").parquet(f"{folders.rows}/batch={batch_id}")
-        newest.select("file_id", "feed", "file_name", "landed_at").write.mode("overwrite").parquet(
-            f"{folders.index}/batch={batch_id}"
-        )
 
-    _run(spark, landings.writeStream.foreachBatch(write), checkpoint)
+    _run(spark, landing_events(landings, lines).writeStream.foreachBatch(write), checkpoint)
     return current_ingested_rows(spark, folders)
 
 
 def current_ingested_rows(spark: SparkSession, folders: IngestFolders) -> DataFrame:
-    """The rows of each feed file's latest recorded landing."""
+    """The rows of each feed file's latest recorded landing, a line that arrived twice taken once."""
     index = spark.read.parquet(folders.index)
     current = latest_landings(index.drop("batch")).select("file_id")
-    rows = spark.read.parquet(folders.rows).drop("batch")
-    return rows.join(current, "file_id", "left_semi").select("feed", "file_name", *LAKE_COLUMNS)
+    rows = join_small(spark.read.parquet(folders.rows), current, "file_id", "left_semi")
+    return rows.dropDuplicates(["file_id", "line_no"]).select("feed", "file_name", *LAKE_COLUMNS)
 
 
 
@@ -268,6 +291,15 @@ REPORT_FILES_SCHEMA = T.StructType(
 )
 
 
+REPORT_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
 def _lake_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_stream(spark, root, LAKE_SCHEMA, "lake_rows.parquet")
 
@@ -295,22 +327,19 @@ def stream_late_row_counts_query(spark: SparkSession, root: str) -> DataFrame:
 def stream_landing_counts_hourly_query(spark: SparkSession, root: str) -> DataFrame:
     work = new_workspace(spark, "stream-landings")
     landings = read_stream(spark, root, REPORT_FILES_SCHEMA, "report_files.parquet")
-    lines = read_table(spark, root, "report_lines")
+    lines = read_stream(spark, root, REPORT_LINES_SCHEMA, "report_lines.parquet")
     return run_landing_counts_hourly(spark, landings, lines, f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_ingest_reports_query(spark: SparkSession, root: str) -> DataFrame:
     work = new_workspace(spark, "stream-ingest")
     landings = read_stream(spark, root, REPORT_FILES_SCHEMA, "report_files.parquet")
-    folders = IngestFolders(f"{work}/rows", f"{work}/index")
-    return run_ingest_reports(
-        spark,
-        landings,
-        read_table(spark, root, "report_lines"),
-        read_table(spark, root, "report_layouts"),
-        folders,
-        f"{work}/checkpoint",
+    lines = read_stream(spark, root, REPORT_LINES_SCHEMA, "report_lines.parquet")
+    folders = IngestFolders(f"{work}/rows", f"{work}/index", f"{work}/waiting")
+    rows = run_ingest_reports(
+        spark, landings, lines, read_table(spark, root, "report_layouts"), folders, f"{work}/checkpoint"
     )
+    return rows.where(F.col("report_date").between(date_lit(DEFAULT_START), date_lit(DEFAULT_END)))
 
 
 # SQL stating the final results (DuckDB dialect, over views named after the tables).

@@ -165,3 +165,9 @@ def test_audit_shows_what_later_landings_changed(spark, sf0001):
     want = marts.monthly_cases_grouped(marts.fulldataset(saved(now)), as_of)
     assert spark_rows(audit.where("cases_now > 0").drop("cases_then")) == spark_rows(want)
     assert audit.where("cases_then > 0").count() > 0
+
+
+def test_exported_labels_come_back_as_they_were(spark, tmp_path):
+    rows = [("", "two\nlines", 1), ("1,2", "\\N", 2), ("3,4", 'a "b", c', 3), ("5,6", "", 4), ("7,8", "x\r\ny\\", 5)]
+    grouped = spark.createDataFrame(rows, "Coordinates string, Province_State string, monthly_cases bigint")
+    assert sorted(map(tuple, jobs.export_marts_csv(spark, grouped, f"{tmp_path}/out").collect())) == sorted(rows)

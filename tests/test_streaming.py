@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 
 from cumulake.plans import ingest
 from cumulake.streaming import queries as sq
-from oracle import assert_same, duck_rows, spark_rows
+from oracle import assert_same, spark_rows
 from cumulake.schema import LAKE_SCHEMA
 
 
@@ -58,30 +59,32 @@ def test_landing_counts_hourly_matches_sql(spark, sf001):
 
 
 def test_ingest_stream_equals_batch_load_after_restart(spark, sf0001):
-    folder, chunks = split_table(sf0001, "report_files", 4, sort_by="landed_at")
-    landed = ingest.LandedTables.read(spark, sf0001)
-    w = work()
-    folders = sq.IngestFolders(f"{w}/rows", f"{w}/index")
-    land(folder, chunks, 2, "report_files")
-    stream = sq.read_stream(spark, folder, sq.REPORT_FILES_SCHEMA, max_files=1)
-    sq.run_ingest_reports(spark, stream, landed.lines, landed.layouts, folders, f"{w}/ck")
-    land(folder, chunks, 4, "report_files")
-    stream = sq.read_stream(spark, folder, sq.REPORT_FILES_SCHEMA, max_files=1)
-    result = sq.run_ingest_reports(spark, stream, landed.lines, landed.layouts, folders, f"{w}/ck")
+    folder, files = split_table(sf0001, "report_files", 4, sort_by="landed_at")
+    # Lines in any order: many arrive before their file, many after it.
+    _, lines = split_table(sf0001, "report_lines", 4)
+    layouts, w = ingest.LandedTables.read(spark, sf0001).layouts, work()
+    folders = sq.IngestFolders(f"{w}/rows", f"{w}/index", f"{w}/waiting")
+    for upto in (2, 4):
+        land(folder, files, upto, "report_files")
+        land(folder, lines, upto, "report_lines")
+        streams = [
+            sq.read_stream(spark, folder, schema, f"{name}*", max_files=2)
+            for name, schema in (("report_files", sq.REPORT_FILES_SCHEMA), ("report_lines", sq.REPORT_LINES_SCHEMA))
+        ]
+        result = sq.run_ingest_reports(spark, *streams, layouts, folders, f"{w}/ck")
+        counts = sq.run_landing_counts_hourly(spark, *streams, f"{w}/hourly", f"{w}/ck-hourly")
     batch = ingest.conform_reports_query(spark, sf0001)
     assert spark_rows(result.drop("feed", "file_name")) == spark_rows(batch)
-
-
-def test_late_rows_are_dropped_behind_the_watermark(spark, sf0001):
-    folder, chunks = split_table(sf0001, "lake_rows", 5, sort_by="report_date")
-    land(folder, chunks, 5, "lake_rows")
-    w = work()
-    stream = sq.read_stream(spark, folder, LAKE_SCHEMA, max_files=1)
-    counted = sq.run_late_row_counts(spark, stream, f"{w}/out", f"{w}/ck", lateness="2 days", window="1 day")
-    total = sum(r.rows for r in counted.collect())
-    dated = duck_rows(sf0001, "SELECT COUNT(*) FROM lake_rows WHERE Last_Update IS NOT NULL")[0][0]
-    assert 0 < total <= dated
-    for r in counted.collect():
-        assert (r.window_end - r.window_start).days == 1
-
-
+    assert_same(counts, sf0001, sq.STREAM_LANDING_COUNTS_HOURLY_SQL)
+
+
+def test_late_rows_are_dropped_behind_the_watermark(spark, odd):
+    schema = pq.read_schema(os.path.join(odd, "lake_rows.parquet"))
+    folder, w = tempfile.mkdtemp(prefix="cumulake-stream-in-"), work()
+    # The row of 5 January arrives when those up to 18 January are final.
+    for days in ([10, 20], [5, 19, 30], [31]):
+        rows = [{"Country_Region": "X", "Last_Update": dt.datetime(2021, 1, d, 12)} for d in days]
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(folder, f"{days[0]:02d}.parquet"))
+        stream = sq.read_stream(spark, folder, LAKE_SCHEMA, max_files=1)
+        counted = sq.run_late_row_counts(spark, stream, f"{w}/out", f"{w}/ck", lateness="2 days", window="1 day")
+    assert {r.window_start.day: r.rows for r in counted.collect()} == {10: 1, 19: 1, 20: 1}
