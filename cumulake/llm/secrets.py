@@ -51,9 +51,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# What stands between the lines of a key: white space, also escaped, and quotes or other marks of the text around it.
+_GAP = r"(?:\\[nrt]|[^A-Za-z0-9-])*+"
+# A private key ends with its END line.  Where that is missing, the key is the base64 text after the header, which
+# may be cut off in any line.  Repeats are possessive, so that long texts need no deep recursion.
+_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\x20*+[^\s\\]++)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{20,}}+)++(?:(?<!=){_GAP}[A-Za-z0-9+/=]++)?+|{_GAP}[A-Za-z0-9+/=]++(?![\s\S]))?+)?+"
+)
 # Forms that key tools and code hosts publish.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _KEY),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 RULES = BASE_RULES + MORE_RULES
