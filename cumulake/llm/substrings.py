@@ -12,8 +12,8 @@ Backward search finds the suffix interval of every window, and the interval's
 smallest document id says whether an earlier document has it.
 
 Defined results: words are compared as they are.  Null and empty texts have no
-words.  Texts shorter than a window stay whole.  Equal texts with a window or more
-lose everything but their first copy.  Windows are judged on the input.  Rows that
+words.  Texts shorter than a window stay whole.  Texts with the same words in the same
+order, a window or more, lose everything but their first copy.  Windows are judged on the input.  Rows that
 repeat a document id are the same document; rows without an id stay whole.  Empty
 tables give empty results.
 """
@@ -34,6 +34,7 @@ from cumulake.llm.words import ngram_hashes, text_bytes, word_hashes
 WINDOW = 13
 ANCHOR = 5
 ROWS_OUT = 1000
+SPACES = r"[\x20\x09-\x0D]+"
 # Text per shard, so that an index takes some tens of megabytes.
 SHARD_ROWS = 4096
 STRETCHES = "shard int, ids binary, starts binary, sizes binary, words binary"
@@ -119,7 +120,7 @@ def _row(values: dict) -> dict:
 
 
 def shared_anchors(docs: DataFrame, shards: int, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """For each document, ``anchors``: the hashes of its anchors that a different text has too."""
+    """For each document, ``anchors``: the hashes of its anchors that a text with another ``same_0`` has too."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
@@ -127,7 +128,7 @@ def shared_anchors(docs: DataFrame, shards: int, window: int = WINDOW, anchor: i
             _, places, grams = _anchors(words, bounds, window, anchor)
             places = np.unique(places)
             owner = np.searchsorted(bounds, places, side="right") - 1
-            texts = np.array([words[a:b].sum(dtype=np.uint64) for a, b in zip(bounds[:-1], bounds[1:])], dtype=np.uint64)
+            texts = part.column("same_0").to_numpy(zero_copy_only=False).astype(np.int64)
             hashes, ids = grams[places], part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             of = (hashes >> np.uint64(40)).astype(np.int64) % shards
             rows = []
@@ -141,7 +142,7 @@ def shared_anchors(docs: DataFrame, shards: int, window: int = WINDOW, anchor: i
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def choose(table: pa.Table) -> pa.Table:
-        kinds = {"ids": np.int64, "texts": np.uint64, "sizes": np.int32, "low": np.uint32}
+        kinds = {"ids": np.int64, "texts": np.int64, "sizes": np.int32, "low": np.uint32}
         ids, texts, sizes, low = (np.concatenate([np.frombuffer(x.as_py(), dtype=t) for x in table[c]]) for c, t in kinds.items())
         owner = np.repeat(np.arange(len(ids)), sizes)
         order = np.argsort(low, kind="stable")
@@ -156,7 +157,7 @@ def shared_anchors(docs: DataFrame, shards: int, window: int = WINDOW, anchor: i
         blobs = [key[8 * a : 8 * b] for a, b in zip(bounds[some], bounds[some + 1])]
         return pa.table({"doc_id": ids[some], "anchors": pa.array(blobs, pa.binary())})
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "shard int, ids binary, texts binary, sizes binary, low binary")
+    dealt = docs.select("doc_id", "text", "same_0").mapInArrow(deal, "shard int, ids binary, texts binary, sizes binary, low binary")
     found = dealt.groupBy("shard").applyInArrow(choose, "doc_id long, anchors binary")
     return found.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
 
@@ -275,14 +276,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     """
     texts = docs.select("doc_id", "text")
     searched = texts.where("doc_id is not null")
-    same = [F.xxhash64("text", F.lit(k)).alias(f"same_{k}") for k in (0, 1)]
+    # Texts are the same if their words are, in the same order; the white space between them does not matter.
+    spaced = F.trim(F.regexp_replace("text", SPACES, " "))
+    same = [F.xxhash64(spaced, F.lit(k)).alias(f"same_{k}") for k in (0, 1)]
     hashed = saved(searched.where("text is not null").select("doc_id", *same))
     firsts = hashed.groupBy("same_0", "same_1").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = hashed.join(firsts, ["same_0", "same_1"]).where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")).distinct()
     copies = saved(copies)
 
     shards = max(8, -(-hashed.count() // SHARD_ROWS))
-    anchors = shared_anchors(searched, shards, window, anchor).join(copies, "doc_id", "left_anti")
+    anchors = shared_anchors(searched.withColumn("same_0", same[0]), shards, window, anchor).join(copies, "doc_id", "left_anti")
     stretches = searched.join(anchors, "doc_id").mapInArrow(_stretches(shards, window, anchor), STRETCHES)
     found = stretches.groupBy("shard").applyInArrow(_search(window), "doc_id long, windows binary")
     windows = saved(found.groupBy("doc_id").agg(F.collect_list("windows").alias("windows")))

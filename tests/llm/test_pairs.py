@@ -94,6 +94,14 @@ def test_repeated_passages_equal_a_window_table(spark, docs, texts, no_docs, odd
     assert substrings.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_copies_with_other_spaces_or_order_lose_their_passages(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(20)) for c in "abcd")
+    rows = {1: f"{one} {two}", 2: f"{one}  {two}\n", 5: f"{three}\n{four}", 7: f"{four}\n{three}"}
+    got = substrings.remove_repeated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == _without_repeats(rows, 13)
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 40, 5: 0, 7: 40}
+
+
 def test_fm_index_finds_every_pattern():
     text = np.append(np.random.default_rng(1).integers(0, 5, 500), 0).astype(np.int32)
     index = substrings.FMIndex(text, 6)
