@@ -74,11 +74,12 @@ def source_cuts(
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     plan = source_targets(sources, weights, max_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    # Both come from the same whole number of words, so the rest is always less than an epoch.
+    budget = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     plan = saved(
         plan.withColumn("epochs", epochs)
-        .withColumn("rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size"))
-        .withColumn("rest", F.greatest("rest", F.lit(0)))
+        .withColumn("rest", budget - F.col("epochs") * F.col("source_size"))
         .withColumn("ranges", F.ceil(F.col("n") / range_rows))
     )
     share = (_key() / F.lit(2.0**64) + 0.5) * F.col("ranges")
