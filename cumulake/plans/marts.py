@@ -41,8 +41,8 @@ FULLDATASET_COLUMNS = [
 ]
 
 
-def enrich(lake: DataFrame) -> DataFrame:
-    """Dated rows with the place label and coordinate key, before increments."""
+def enrich(lake: DataFrame, *others: str) -> DataFrame:
+    """Dated rows with the place label and coordinate key, before increments, and any ``others`` of the lake's columns."""
     return drop_undated(lake).select(
         place_label().alias("Province_State"),
         "Country_Region",
@@ -52,6 +52,7 @@ def enrich(lake: DataFrame) -> DataFrame:
         coordinates_key().alias("Coordinates"),
         "Incident_Rate",
         "Case_Fatality_Ratio",
+        *others,
     )
 
 

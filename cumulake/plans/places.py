@@ -8,7 +8,9 @@ combined aggregate), so the per-label work never grows with the rows:
   normal forms written more than one way;
 * :func:`place_identity_resolution` finds the connected components of the
   graph that links coordinate keys reported under one label, over edges that
-  are saved once.
+  are saved once;
+* :func:`continuous_history` decides per place and coordinate key which rows form
+  one series, and brings that decision back to the rows with a size-checked join.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulake.operators.components import connected_components
-from cumulake.plans.marts import enrich
+from cumulake.operators.joins import join_small
+from cumulake.operators.series import SERIES_ORDER, cumulative_to_increment
+from cumulake.plans.marts import FULLDATASET_COLUMNS, enrich
 from cumulake.sinks.workspace import saved
 from cumulake.sources.tables import lake_rows
 
@@ -84,9 +88,42 @@ def place_identity_resolution(placed: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(*LABEL, "component", F.col("labels").cast("bigint")).unionByName(nowhere)
 
 
+def continuous_series(dated: DataFrame) -> DataFrame:
+    """Which series the rows of each label and coordinate key belong to: ``place``, ``country`` and ``track``.
+
+    ``dated`` has the label columns, ``Coordinates`` and ``report_date``.  Labels with
+    the same normal forms are one place.  When a place's coordinate keys follow each
+    other, with no report date inside the spans of two, the place moved and is one
+    series.  Otherwise they are different locations, and each key is a series.
+    """
+    key = [*LABEL, "Coordinates"]
+    spans = dated.groupBy(*key).agg(F.min("report_date").alias("first"), F.max("report_date").alias("last"))
+    named = saved(spans.withColumns({"place": normal_form("Province_State"), "country": normal_form("Country_Region")}))
+    per_key = named.groupBy("place", "country", "Coordinates").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("place", "country").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    places = per_key.withColumn("shared", F.coalesce(reached >= F.col("first"), F.lit(False)))
+    apart = places.groupBy("place", "country").agg(F.max("shared").alias("apart"))
+    track = F.when(F.col("apart"), F.col("Coordinates")).otherwise("")
+    return saved(named.join(apart, ["place", "country"]).select(*key, "place", "country", track.alias("track")))
+
+
+def continuous_history(lake: DataFrame) -> DataFrame:
+    """The enriched history with ``Diff`` per place, so a corrected position or spelling starts no new series."""
+    dated = enrich(lake, "report_date")
+    series = continuous_series(dated)
+    keyed = join_small(dated, series, [*LABEL, "Coordinates"])
+    order = [*SERIES_ORDER, "report_date"]
+    return cumulative_to_increment(keyed, keys=("place", "country", "track"), order_by=order).select(*FULLDATASET_COLUMNS)
+
+
 def place_name_variants_query(spark: SparkSession, root: str) -> DataFrame:
     return place_name_variants(lake_rows(spark, root))
 
 
 def place_identity_resolution_query(spark: SparkSession, root: str) -> DataFrame:
     return place_identity_resolution(enrich(lake_rows(spark, root)))
+
+
+def continuous_history_query(spark: SparkSession, root: str) -> DataFrame:
+    return continuous_history(lake_rows(spark, root))
