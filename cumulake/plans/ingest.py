@@ -32,11 +32,13 @@ from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_COLUMNS, CANONICAL_TYPES, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.landing import report_file_rows, write_text_files
 from cumulake.sinks.workspace import new_workspace, saved
-from cumulake.sources.reports import decoded_path, parse_lines, read_landed_reports, report_headers
+from cumulake.sources.reports import count_headings, decoded_path, parse_lines, read_landed_reports, report_headers
 from cumulake.sources.tables import read_table
 
 DEFAULT_START = dt.date(2020, 1, 22)
 DEFAULT_END = dt.date(2023, 3, 9)
+# Files that a load reads: their date has a layout, and they have its columns.
+LOADABLE = "status = 'ok' and layout is not null"
 
 
 @dataclass
@@ -78,7 +80,8 @@ class ReportFolder:
     def conform(self, start, end) -> ConformResult:
         """As :func:`conform_reports`, for the files as they lie in the folder."""
         files = saved(self.dated_files(start, end)).drop("report_date").withColumn("file_id", F.lit(None).cast("long"))
-        return _conformed(resolve_headers(files, self.layouts), self.root, _names_between(start, end))
+        names = _names_between(start, end)
+        return _conformed(count_headings(files.sparkSession, self.root, resolve_headers(files, self.layouts), names), self.root, names)
 
 
 @dataclass
@@ -126,7 +129,7 @@ def conform_reports(
     Only the latest landing of a feed's file name counts.  Files are written
     to ``landing_root`` (a new folder under the checkpoint folder by default)
     and read back with their headers; a file lacking a column its layout
-    needs is listed in ``rejected`` and loads no rows.
+    needs, or dated before the first layout, is listed in ``rejected`` and loads no rows.
     """
     chosen = latest_landings(files_in_range(landed.files, start, end))
     resolved = resolve_headers(chosen.drop("report_date"), landed.layouts)
@@ -134,21 +137,22 @@ def conform_reports(
     written = land_reports(chosen, landed.lines, root)
     summary_path = f"{root}-written"
     written.write.mode("overwrite").parquet(summary_path)
-    return _conformed(resolved, root)
+    headings = spark.read.parquet(summary_path).select("file_id", "headings")
+    return _conformed(join_small(resolved, headings, "file_id", "left"), root)
 
 
 def _conformed(resolved: DataFrame, root: str, names: str = "*") -> ConformResult:
     """Typed rows of the files under ``root`` that ``resolved`` lists, each mapped by its own header."""
     spark = resolved.sparkSession
-    complete = resolved.where(F.col("status") == "ok")
+    complete = resolved.where(LOADABLE)
     width = complete.agg(F.max(F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()]))).first()[0]
     if not width:
         rows = _empty_lake(spark)
     else:
-        keys = complete.select("feed", "file_name", "header", "report_date", *position_columns())
+        keys = complete.select("feed", "file_name", "header", "headings", "report_date", *position_columns())
         mapped = read_landed_reports(spark, root, keys, int(width), names)
         rows = apply_schema(mapped.select(*positional_fields(F.col("fields")), "report_date"), keep=["report_date"])
-    rejected = resolved.where(F.col("status") != "ok").select(
+    rejected = resolved.where(f"not ({LOADABLE})").select(
         "file_id", "feed", "file_name", "report_date", "layout", "missing"
     )
     return ConformResult(rows.select(*LAKE_COLUMNS), rejected, resolved, root)
@@ -190,7 +194,7 @@ def quarantine_bad_fields(counted: DataFrame) -> DataFrame:
 def counted_files(landed: LandedTables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The files a load counts: the latest landings in range whose header is complete."""
     chosen = latest_landings(files_in_range(landed.files, start, end))
-    return resolve_headers(chosen.drop("report_date"), landed.layouts).where(F.col("status") == "ok")
+    return resolve_headers(chosen.drop("report_date"), landed.layouts).where(LOADABLE)
 
 
 def typing_quality_by_file(files: DataFrame, counted: DataFrame) -> DataFrame:
@@ -341,7 +345,10 @@ def conform_reports_query(spark: SparkSession, root: str, start=DEFAULT_START, e
 
 
 def quarantine_bad_fields_query(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return quarantine_bad_fields(counted_lines(LandedTables.read(spark, root), start, end))
+    """The quarantined fields, written as a table of their own; the typed rows keep nulls in their place."""
+    table = f"{new_workspace(spark, 'quarantine')}/bad_fields"
+    quarantine_bad_fields(counted_lines(LandedTables.read(spark, root), start, end)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def typing_quality_by_file_query(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from cumulake.operators.joins import join_small
 
-WRITTEN_SCHEMA = "file_id long, path string, lines long"
+WRITTEN_SCHEMA = "file_id long, path string, lines long, headings long"
+BOM = "\ufeff"
 
 # Python workers run these functions without importing this package, so
 # they are shipped with the job by value instead of by module reference.
@@ -48,9 +49,13 @@ class _OpenFile:
         self.tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
         self.raw = fs.open_output_stream(self.tmp)
         self.sink = gzip.GzipFile(fileobj=self.raw, mode="wb", mtime=0) if rel.endswith(".gz") else self.raw
-        self.lines = 0
+        self.lines, self.headings, self.first = 0, 0, None
 
     def write(self, texts) -> None:
+        if self.first is None:
+            self.first = {texts[0].lstrip(BOM), BOM + texts[0].lstrip(BOM)}
+        self.headings += sum(text in self.first for text in texts)
+        self.lines += len(texts)
         self.sink.write(("\n".join(texts) + "\n").encode("utf-8"))
 
     def close(self) -> dict:
@@ -58,7 +63,7 @@ class _OpenFile:
             self.sink.close()
         self.raw.close()
         self.fs.move(self.tmp, self.final)
-        return {"file_id": self.file_id, "path": self.final, "lines": self.lines}
+        return {"file_id": self.file_id, "path": self.final, "lines": self.lines, "headings": self.headings}
 
 
 def write_text_files(
@@ -74,7 +79,8 @@ def write_text_files(
     Lines go in ``order_col`` order, one per row, each ended by a newline; a
     path ending in ``.gz`` is gzip-compressed.  Rows repeating a file and
     order value are written once.  Returns, lazily, one row per file written:
-    ``file_id``, ``path`` and ``lines`` (rows written).
+    ``file_id``, ``path``, ``lines`` (rows written) and ``headings`` (how many of
+    them equal the first, a byte-order mark aside).
 
     Plan: one exchange on the file key; the de-duplication and the sort run
     inside that partitioning, so a file's lines meet in one task once.
@@ -98,10 +104,9 @@ def write_text_files(
                         done.append(current.close())
                     current = _OpenFile(fs, base, fid, paths[s])
                 current.write(texts[s:e])
-                current.lines += int(e - s)
         if current is not None:
             done.append(current.close())
-        yield pd.DataFrame(done, columns=["file_id", "path", "lines"])
+        yield pd.DataFrame(done, columns=["file_id", "path", "lines", "headings"])
 
     rows = df.select(
         F.col(file_col).cast("long").alias(file_col),

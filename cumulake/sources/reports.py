@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from cumulake.functions.scalars import date_lit, report_date_from_name
 from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_SCHEMA
+from cumulake.sinks.workspace import saved
 
 # Quoting as the feeds publish it: '"' quotes a field, '""' is a quote inside one.
 CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
@@ -89,24 +90,44 @@ def report_headers(spark: SparkSession, root: str, names: str = "*") -> DataFram
     )
 
 
-def read_landed_reports(spark: SparkSession, root: str, headers: DataFrame, width: int, names: str = "*") -> DataFrame:
-    """Every data line under ``root/<feed>/<file name>`` as positional fields, blank lines included.
-
-    ``headers`` has the ``feed``, ``file_name`` and ``header`` of each file to
-    read, with what else its rows need; lines equal to their file's header are
-    not data.  ``fields`` is an array of ``width`` strings, so every file can be
-    mapped by its own header.  ``names`` is a glob for the file names to read.
-    """
+def _lines_under(spark: SparkSession, root: str, names: str) -> DataFrame:
+    """Every line of the files at ``root/<feed>/<file name>``, with ``feed`` and ``file_name``."""
     # Globbing the feed folders (not the files) keeps file listing on the driver.
     text = spark.read.options(lineSep="\n", pathGlobFilter=names).text(f"{root.rstrip('/')}/*")
     parts = F.split(decoded_path(), "/")
-    lines = text.select(
+    return text.select(
         F.element_at(parts, -2).alias("feed"), F.element_at(parts, -1).alias("file_name"), F.col("value").alias("line")
     )
-    # Readers drop a byte-order mark at the start of a file.
-    is_header = F.ltrim(F.col("line"), F.lit(BOM)) == F.ltrim(F.col("header"), F.lit(BOM))
+
+
+def _is_header() -> Column:
+    """Whether ``line`` equals ``header``; readers drop a byte-order mark at the start of a file."""
+    return F.ltrim(F.col("line"), F.lit(BOM)) == F.ltrim(F.col("header"), F.lit(BOM))
+
+
+def count_headings(spark: SparkSession, root: str, headers: DataFrame, names: str = "*") -> DataFrame:
+    """``headers`` with ``headings``, how many lines of each file equal its header, the first included."""
+    equal = join_small(_lines_under(spark, root, names), headers.select("feed", "file_name", "header"), ["feed", "file_name"])
+    counts = equal.where(_is_header()).groupBy("feed", "file_name").agg(F.count("*").alias("headings"))
+    return join_small(headers, saved(counts), ["feed", "file_name"], "left")
+
+
+def read_landed_reports(spark: SparkSession, root: str, headers: DataFrame, width: int, names: str = "*") -> DataFrame:
+    """Every data line under ``root/<feed>/<file name>`` as positional fields, blank lines included.
+
+    ``headers`` has the ``feed``, ``file_name`` and ``header`` of each file to
+    read, how many of its lines are ``headings``, and what else its rows need.  The
+    first line of a file is its header; later lines like it are data.  ``fields`` is
+    an array of ``width`` strings, so every file can be mapped by its own header.
+    ``names`` is a glob for the file names to read.
+    """
+    key = ["feed", "file_name"]
     # Parsed before the join: filters on typed values reach the join, and would repeat the parsing there.
-    return join_small(parse_lines(lines, width), headers, ["feed", "file_name"]).where(~is_header)
+    data = join_small(parse_lines(_lines_under(spark, root, names), width), headers, key).where(~_is_header())
+    # Text readers do not number lines, but lines equal to the header are all alike, so all but one of them are data.
+    again = headers.where("headings > 1").withColumn("line", F.ltrim("header", F.lit(BOM)))
+    again = again.withColumn("nth", F.explode(F.sequence(F.lit(2), F.col("headings")))).drop("nth")
+    return data.unionByName(parse_lines(again, width))
 
 
 def parse_lines(lines: DataFrame, width: int, line_col: str = "line") -> DataFrame:

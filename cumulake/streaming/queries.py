@@ -26,7 +26,7 @@ from cumulake.operators.conform import (
     typed_with_raw,
 )
 from cumulake.operators.joins import join_small
-from cumulake.plans.ingest import DEFAULT_END, DEFAULT_START
+from cumulake.plans.ingest import DEFAULT_END, DEFAULT_START, LOADABLE
 from cumulake.schema import CANONICAL_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.workspace import new_workspace
 from cumulake.sources.tables import read_table
@@ -220,7 +220,7 @@ class IngestFolders:
 
 def type_landings(landings: DataFrame, lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Typed canonical rows of some landings, each read by its own header (no rows when incomplete)."""
-    resolved = resolve_headers(landings, layouts).where(F.col("status") == "ok")
+    resolved = resolve_headers(landings, layouts).where(LOADABLE)
     keys = resolved.select("file_id", "feed", "file_name", "report_date", *position_columns())
     widest = F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()])
     width = keys.agg(F.max(widest)).first()[0] or len(CANONICAL_COLUMNS)

@@ -56,11 +56,16 @@ def test_typing_quality_matches_plain_python(spark, sf001):
 
 @pytest.fixture
 def awkward_landing(spark, sf0001):
-    """Made-up landings: blank lines, a feed with a space and a plus, second 60, one date as plain and gzip text."""
+    """Made-up landings: blank lines, lines like the header, a feed with a space and a plus, second 60, plain and gzip text.
+
+    One file is dated before the first layout.
+    """
     header = "Province_State,Country_Region,Last_Update,Confirmed,Deaths,Lat,Long_,Incident_Rate,Case_Fatality_Ratio"
     at = dt.datetime(2021, 1, 3)
     files = [(1, "feed b+c", "01-02-2021.csv", at, header), (2, "feed b+c", "01-02-2021.csv.gz", at, "\ufeff" + header)]
+    files.append((3, "feed b+c", "01-02-2019.csv", at, header))
     lines = [(1, 1, "P,C,2021-01-01 12:30:60,1,,,,,"), (1, 2, ""), (1, 3, "P,C,2021-01-01 12:30:59,2,,,,,"), (2, 1, "Q,C,,3,,,,,")]
+    lines += [(2, 2, header), (2, 3, header), (3, 1, "R,C,,4,,,,,")]
     return ingest.LandedTables(
         spark.createDataFrame(files, "file_id long, feed string, file_name string, landed_at timestamp, header string"),
         spark.createDataFrame(lines, "file_id long, line_no int, line string"),
@@ -69,14 +74,19 @@ def awkward_landing(spark, sf0001):
 
 
 def test_awkward_landings_load_every_line(spark, awkward_landing):
-    rows = ingest.conform_reports(spark, awkward_landing).rows.collect()
-    seen = sorted((r.Confirmed or 0, r.Last_Update and r.Last_Update.second) for r in rows)
-    assert seen == [(0, None), (1, None), (2, 59), (3, None)]
+    loads = [ingest.conform_reports(spark, awkward_landing, dt.date(2019, 1, 1))]
+    loads.append(ingest.ReportFolder(loads[0].landing_root, awkward_landing.layouts).conform(dt.date(2019, 1, 1), dt.date(2021, 2, 1)))
+    for load in loads:
+        rows = load.rows.collect()
+        seen = sorted((r.Confirmed or 0, (r.Last_Update and r.Last_Update.second) or 0, r.Province_State or "") for r in rows)
+        like_header = (0, 0, "Province_State")
+        assert seen == [(0, 0, ""), like_header, like_header, (1, 0, "P"), (2, 59, "P"), (3, 0, "Q")]
+        assert [r.file_name for r in load.rejected.collect()] == ["01-02-2019.csv"]
 
 
 def test_each_landing_has_its_own_archive(spark, awkward_landing, tmp_path):
     out = ingest.archive_raw_reports(spark, awkward_landing.files, awkward_landing.lines, str(tmp_path)).collect()
-    assert {r.file_id: r.line_count for r in out} == {1: 3, 2: 1} and len({r.path for r in out}) == 2
+    assert {r.file_id: r.line_count for r in out} == {1: 3, 2: 3, 3: 1} and len({r.path for r in out}) == 3
 
 
 @pytest.mark.parametrize(

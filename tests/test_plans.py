@@ -35,6 +35,10 @@ def test_recent_filter_stays_above_the_window(spark, sf001):
 def test_landed_lines_are_never_broadcast(spark, sf001):
     rows = ingest.conform_reports(spark, ingest.LandedTables.read(spark, sf001)).rows
     plan = final_plan(rows)
-    for m in re.finditer(r"BroadcastHashJoin.*?Build(Left|Right)", plan):
-        assert m.group(1) == "Right"
-    assert "BroadcastNestedLoopJoin" not in plan.split("Scan csv")[0].split("BroadcastHashJoin")[-1]
+    lines = plan.split("\n")
+    depth = [len(re.match(r"[\s:+\-|]*", line).group()) for line in lines]
+    assert any("FileScan text" in line for line in lines)
+    for at, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((k for k in range(at + 1, len(lines)) if depth[k] <= depth[at]), len(lines))
+            assert not any("FileScan text" in below for below in lines[at:end])
