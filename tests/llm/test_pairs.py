@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 
 from cumulake.llm import jaccard, substrings, vectors
 from cumulake.sources.tables import read_table
@@ -111,6 +112,37 @@ def test_fm_index_finds_every_pattern():
         assert np.flatnonzero((windows == pattern).all(axis=1)).tolist() == sorted(index.order[low:high])
 
 
+def _check_vectors(spark, vectors_):
+    """Links found, of all there are; components must follow from them."""
+    unit = vectors_ / np.linalg.norm(vectors_, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors_)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vectors.near_duplicate_vectors(df).collect()}
+    found, true = np.array([got[i].n_links for i in range(len(unit))]), linked.sum(axis=1)
+    assert (found <= true).all()
+    classes = _components(range(len(unit)), np.argwhere(linked).tolist())
+    complete = [i for i in classes if found[i] == true[i]]
+    assert np.mean([got[i].component_id == classes[i] for i in complete]) >= 0.95
+    return found.sum() / true.sum()
+
+
+@pytest.mark.parametrize("shared, part", [(0.0, 1.0), (0.5, 1.0), (0.7, 1.0), (0.7, 0.33)])
+def test_links_are_found_where_vectors_share_a_direction(spark, shared, part):
+    rng = np.random.default_rng(8)
+
+    def unit(*shape):
+        x = rng.standard_normal(shape)
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    rows = np.sqrt(1 - shared) * unit(3000, 64)
+    rows[: int(3000 * part)] += np.sqrt(shared) * unit(64)
+    rows[int(3000 * part) :] /= np.sqrt(1 - shared)
+    # Every tenth vector gets a near copy at cosine 0.93.
+    rows[1::10] = 0.93 * rows[::10] + np.sqrt(1 - 0.93**2) * unit(300, 64)
+    assert _check_vectors(spark, rows) >= 0.95
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
