@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -44,6 +45,8 @@ SPECIAL = {"<|endoftext|>": 50256}
 SPACES = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 SPACED = [chr(c) + " " for c in SPACES]
 SPACED_ASCII = [pair for pair in SPACED if pair.isascii()]
+# Runs of white space longer than this are cut out before the pattern, which would try each of their ends.
+LONG_SPACE = re.compile(f"[{re.escape(''.join(map(chr, SPACES)))}]{{1000,}}+")
 CACHED_WORDS = 300_000
 ROWS_OUT = 1000
 
@@ -64,10 +67,20 @@ class WordIds(dict):
     def text(self, text: str) -> bytes:
         # A run of white space is split by what follows it, so such texts are encoded in one go.
         if "<|" in text or any(pair in text for pair in (SPACED_ASCII if text.isascii() else SPACED)):
-            return array("H", self.encoding.encode(text, allowed_special="all")).tobytes()
+            return array("H", self._spaced(text)).tobytes()
         first, *words = text.split(" ")
         return array("H", self.encoding.encode_ordinary(first)).tobytes() + b"".join(map(self.__getitem__, words))
 
+    def _spaced(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last character of a run goes with the word after it; what is before it is one piece.
+            end = run.end() - (run.end() < len(text) and not text.startswith(tuple(SPECIAL), run.end()))
+            ids += self.encoding.encode(text[at : run.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return ids + self.encoding.encode(text[at:], allowed_special="all")
+
 
 def encoding_of(ranks: bytes):
     """The byte-pair encoding with the given rank file."""

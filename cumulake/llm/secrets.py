@@ -19,7 +19,7 @@ empty results.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from cumulake.llm.common import documents, packed, saved, unpacked
 from cumulake.operators.joins import join_small
 
+STRETCH = 128
+BLOCK_CHARS = 1000
 SPAN = "array<struct<start:int,place:int,kind:string,end:int>>"
 
 
@@ -130,22 +132,58 @@ def candidates(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return full.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def before_each(values: Column, op: Callable[[Column, Column], Column]) -> Column:
+    """For each of the whole numbers in ``values``, ``op`` folded over 0 and those before it.
+
+    Arrays grow by copying, so the results are built in stretches and then joined.
+    """
+
+    def fold(part: Column, start: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda done, x: F.concat(done, F.array(op(F.element_at(done, -1), x))))
+
+    def of_stretches(stretches: Column) -> Column:
+        totals = F.transform(stretches, lambda part: F.aggregate(part, F.lit(0), op))
+        return _let(
+            fold(totals, F.lit(0)),
+            lambda starts: F.flatten(F.transform(stretches, lambda part, i: F.slice(fold(part, F.get(starts, i)), 1, F.size(part)))),
+        )
+
+    def stretches(of: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(of), F.lit(1)), F.lit(STRETCH))
+        return F.transform(firsts, lambda first: F.slice(of, first, F.lit(STRETCH)))
+
+    return _let(values, lambda of: _let(stretches(of), of_stretches))
+
+
 def rule_spans(text: Column, rule: Rule, place: int) -> Column:
     """Leftmost non-overlapping matches of ``rule`` in ``text``, without those too short, as an array of spans."""
     gaps = F.split(text, rule.pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    parts = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    sizes = F.transform(
+        F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value")),
+        lambda part: F.struct(
+            F.length(part["gap"]).alias("gap"), F.coalesce(F.length(part["hit"]), F.lit(0)).alias("hit"), F.length(part["value"]).alias("value")
+        ),
+    )
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        kept = F.when(F.length(part["value"]) >= rule.min_chars, F.array(span)).otherwise(F.array().cast(SPAN))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
+    def spans(sizes: Column) -> Column:
+        ends = before_each(F.transform(sizes, lambda part: part["gap"] + part["hit"]), lambda a, b: a + b)
+        placed = F.filter(F.arrays_zip(sizes.alias("size"), ends.alias("at")), lambda part: part["size"]["value"] >= rule.min_chars)
 
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+        def span(part: Column) -> Column:
+            begin = part["at"] + part["size"]["gap"]
+            end = begin + part["size"]["hit"]
+            return F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+
+        return F.transform(placed, span)
+
+    return _let(sizes, spans)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -175,19 +213,26 @@ def span_text(spans: Column) -> Column:
 
 def without_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; other texts stay as they are."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        shown = F.when(span["start"] >= state["at"], F.concat(gap, F.lit(mask))).otherwise("")
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], shown).alias("text")
+    # Pieces are cut from short blocks, since finding a place in a long text means reading all before it.
+    blocks = F.regexp_extract_all("text", F.lit(f"[\\s\\S]{{1,{BLOCK_CHARS}}}"), F.lit(0))
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(x / BLOCK_CHARS).cast("int") for x in (start, end))
+        held = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.when(end > start, F.substring(held, start % BLOCK_CHARS + 1, end - start)).otherwise("")
+
+    def shown(blocks: Column, spans: Column) -> Column:
+        """What stands before each span, with the mask, unless an earlier span covers its start."""
+        reached = before_each(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        parts = F.transform(
+            F.arrays_zip(spans.alias("span"), reached.alias("at")),
+            lambda p: F.when(p["span"]["start"] >= p["at"], F.concat(cut(blocks, p["at"], p["span"]["start"]), F.lit(mask))).otherwise(""),
         )
+        rest = cut(blocks, F.array_max(F.transform(spans, lambda s: s["end"])), F.length("text"))
+        return F.concat(F.array_join(parts, ""), rest)
 
-    def ended(state: Column) -> Column:
-        return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, ended)).otherwise(F.col("text"))
+    hidden = _let(blocks, lambda blocks: shown(blocks, F.col("spans")))
+    masked = F.when(F.size("spans") > 0, hidden).otherwise(F.col("text"))
     found = find_secrets(packed(docs, "doc_id", "text"), rules)
     return unpacked(found.withColumn("text", masked), docs, "doc_id", "text")
 
