@@ -6,8 +6,8 @@ language it needs the fewest, each costing about ``log2(length of the labelled
 text)`` bits.
 
 The automata are fitted on a bounded sample (``rows_per_language`` labelled
-rows, ``chars_per_row`` characters of each), so they fit in memory at any
-corpus size.  Predictions read every character of every text.  Many stretches
+rows, ``chars_per_row`` characters of each from all over the text), so they fit in
+memory at any corpus size.  Predictions read every character of every text.  Many stretches
 of text are parsed side by side with numpy.
 
 Defined results: a text that is null or has no letter gets ``und`` with score
@@ -30,7 +30,9 @@ from cumulake.llm.common import documents, packed, unpacked
 UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 100
 CHARS_PER_ROW = 400
+PARTS = 4
 STRETCH = 256
+LEAD = 64
 BLOCK_BYTES = 4 << 20
 
 
@@ -99,43 +101,72 @@ def fit_languages(texts: dict[str, list[str]]) -> Languages:
     return Languages(names, symbols, n, tables, bits)
 
 
+def _parse(table: np.ndarray, block: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each column of symbols leads from ``state``, and how many phrases end on the way."""
+    phrases = np.zeros(len(state), dtype=np.int32)
+    for row in block:
+        to = table[state + row]
+        ended = to >> 31
+        phrases -= ended
+        state = to ^ ended
+    return state, phrases
+
+
 def phrase_counts(model: Languages, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Phrases that each text needs in each language; text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.
 
-    Long texts are parsed in stretches, each ending a phrase at its end.
+    Long texts are parsed in stretches side by side.  Each starts in the state that
+    the last symbols before it lead to.  Where the stretch before turns out to end in
+    another state, it is parsed again from there, so the counts are those of one parse.
     """
     sizes = np.diff(bounds)
     stretches = -(-sizes // STRETCH)
-    counts = np.zeros((len(sizes), len(model.names)), dtype=np.int64)
     owner = np.repeat(np.arange(len(sizes)), stretches)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
     begins = bounds[:-1][owner] + within * STRETCH
     lengths = np.minimum(STRETCH, bounds[1:][owner] - begins)
+
+    def symbols(which: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Symbols at ``places`` from the start of each stretch; 0 outside its text."""
+        at = begins[which] + places[:, None]
+        found = model.symbols[data[np.clip(at, 0, len(data) - 1)]]
+        found[(places[:, None] >= lengths[which]) | (at < bounds[:-1][owner[which]])] = 0
+        return found
+
+    shape = (len(model.names), len(owner))
+    starts, ends, phrases = (np.zeros(shape, dtype=np.int32) for _ in range(3))
     step = max(1, BLOCK_BYTES // STRETCH)
     for at in range(0, len(owner), step):
-        begin, length, of = begins[at : at + step], lengths[at : at + step], owner[at : at + step]
-        places = np.arange(STRETCH)[:, None]
-        block = model.symbols[data[np.minimum(begin + places, len(data) - 1)]]
-        block[places >= length] = 0
+        which = np.arange(at, min(at + step, len(owner)))
+        before, block = symbols(which, np.arange(-LEAD, 0)), symbols(which, np.arange(STRETCH))
         for k, table in enumerate(model.tables):
-            state, phrases = np.zeros(len(begin), dtype=np.int32), np.ones(len(begin), dtype=np.int32)
-            for row in block:
-                to = table[state + row]
-                ended = to >> 31
-                phrases -= ended
-                state = to ^ ended
-            counts[:, k] += np.bincount(of, weights=phrases, minlength=len(sizes)).astype(np.int64)
-    return counts
+            starts[k, which], _ = _parse(table, before, np.zeros(len(which), dtype=np.int32))
+            ends[k, which], phrases[k, which] = _parse(table, block, starts[k, which])
+    for k, table in enumerate(model.tables):
+        while len(wrong := np.flatnonzero((starts[k, 1:] != ends[k, :-1]) & (within[1:] > 0)) + 1):
+            starts[k, wrong] = ends[k, wrong - 1]
+            for at in range(0, len(wrong), step):
+                which = wrong[at : at + step]
+                ends[k, which], phrases[k, which] = _parse(table, symbols(which, np.arange(STRETCH)), starts[k, which])
+    counts = [np.bincount(owner, weights=p, minlength=len(sizes)) for p in phrases]
+    # The last phrase of a text ends with it.
+    return np.stack(counts, axis=1).astype(np.int64) + (sizes > 0)[:, None]
 
 
 def labelled_texts(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, chars: int = CHARS_PER_ROW) -> dict[str, list[str]]:
-    """A bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``): for each language, the start of some texts."""
+    """A bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``): for each language, parts of some texts.
+
+    Texts up to ``chars`` characters are taken whole, and of longer ones ``PARTS``
+    parts of together that length, spread evenly from start to end.
+    """
     by_hash = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    start = F.substring(F.lower("text"), 1, chars)
+    text, part = F.lower("text"), chars // PARTS
+    step = (F.length(text) - part) / (PARTS - 1)
+    spread = F.concat_ws("\n", *[F.substring(text, F.floor(step * k).cast("int") + 1, F.lit(part)) for k in range(PARTS)])
     sample = (
         labelled.where("lang is not null and text is not null")
         .where(F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", start.alias("text"))
+        .select("doc_id", "lang", F.when(F.length(text) <= chars, text).otherwise(spread).alias("text"))
         .withColumn("nth", F.row_number().over(by_hash))
         .where(F.col("nth") <= rows)
     )
