@@ -3,9 +3,10 @@
 Frequent words are symbols of their own; all others share the symbol ``rare``,
 and a rare word's own chance comes from its corpus count.  Baum-Welch runs over
 all training texts: every partition adds up its expected counts, Spark sums them,
-and only the model itself, a table of bounded size, reaches the driver.  It starts
-from a model fitted to a small bounded sample, so few passes suffice.  The scaled
-forward recursion then gives the exact probability of each whole text.
+and only the model itself, a table of bounded size, reaches the driver.  Passes go
+on until the likelihood settles.  They start from classes of words with similar
+neighbours, counted over the same texts, so few passes suffice.  The scaled forward
+recursion then gives the exact probability of each whole text.
 
 Word counts cover the whole corpus, too many to broadcast.  They are dealt into
 shards by word hash, and the words of each text are looked up there.  The number of
@@ -22,7 +23,7 @@ empty results.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,10 @@ SYMBOLS = 4096
 FREQUENT = 50_000
 SHARD_WORDS = 1 << 20
 STRETCH = 128
-SAMPLE_TEXTS = 1000
-SAMPLE_ROUNDS = 20
-ROUNDS = 2
+NEIGHBOURS = 16
+# Passes end when one gains less than this, in log10 a token.
+SETTLED = 0.002
+ROUNDS = 50
 END = np.uint64(1)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -256,42 +258,59 @@ class Model:
         return cls(*((x + 0.01) / (x + 0.01).sum(axis=-1, keepdims=True) for x in (start, move, emit)))
 
 
-def _rows(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences side by side, longest first: symbols by step and how many sequences reach each step."""
-    symbols = sorted(symbols, key=len, reverse=True)
-    lengths = np.array([len(s) for s in symbols])
-    block = np.zeros((lengths[0], len(symbols)), dtype=np.int64)
-    for k, s in enumerate(symbols):
-        block[: len(s), k] = s
-    return block, np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
+def _side_by_side(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All symbols, longest sequence first, where each begins, and how many sequences reach each step."""
+    sequences = sorted(sequences, key=len, reverse=True)
+    lengths = np.array([len(x) for x in sequences])
+    return np.concatenate(sequences), np.cumsum(lengths) - lengths, np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> list[np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions over ``sequences``."""
+def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch: expected starts, moves and emissions over whole ``sequences``, and log10 of their chance.
+
+    The forward pass keeps its state every ``STRETCH`` steps.  The backward pass
+    works those steps out again, so long sequences need little memory.
+    """
     states, symbols = model.emit.shape
-    start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((symbols, states))
+    start, move, emit, log = np.zeros(states), np.zeros((states, states)), np.zeros((symbols, states)), 0.0
+    if not sequences:
+        return start, move, emit.T.copy(), log
+    flat, begins, active = _side_by_side(sequences)
     chances = np.ascontiguousarray(model.emit.T)
-    for at in range(0, len(sequences), 4096):
-        block, active = _rows(sequences[at : at + 4096])
-        forward, scales = [], []
-        for t, n in enumerate(active):
-            now = (forward[-1][:n] @ model.move if t else model.start) * chances[block[t, :n]]
-            scales.append(now.sum(axis=1, keepdims=True))
-            forward.append(now / scales[-1])
-        back = np.ones((block.shape[1], states))
-        weights = np.zeros((*block.shape, states))
-        for t in range(len(active) - 1, -1, -1):
-            n = active[t]
-            weights[t, :n] = forward[t] * back[:n]
+
+    def step(t: int, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        n = active[t]
+        now = (before[:n] @ model.move if t else model.start) * chances[flat[begins[:n] + t]]
+        scale = now.sum(axis=1, keepdims=True)
+        return now / scale, scale
+
+    kept, now = [], None
+    for t in range(len(active)):
+        if t % STRETCH == 0:
+            kept.append(now)
+        now, scale = step(t, now)
+        log += float(np.log10(scale).sum())
+    back = np.ones((len(begins), states))
+    for first in range((len(kept) - 1) * STRETCH, -1, -STRETCH):
+        forward, scales, seen, weights = [kept[first // STRETCH]], [], [], []
+        for t in range(first, min(first + STRETCH, len(active))):
+            now, scale = step(t, forward[-1])
+            forward.append(now)
+            scales.append(scale)
+        for t in range(first + len(scales) - 1, first - 1, -1):
+            n, at = active[t], t - first
+            seen.append(flat[begins[:n] + t])
+            weights.append(forward[at + 1] * back[:n])
             if t:
-                onward = chances[block[t, :n]] * back[:n] / scales[t]
-                move += model.move * (forward[t - 1][:n].T @ onward)
+                onward = chances[seen[-1]] * back[:n] / scales[at]
+                move += model.move * (forward[at][:n].T @ onward)
                 back[:n] = onward @ model.move.T
-        start += weights[0].sum(axis=0)
-        flat = block.ravel()
+        if first == 0:
+            start += weights[-1].sum(axis=0)
+        places, weight = np.concatenate(seen), np.concatenate(weights)
         for k in range(states):
-            emit[:, k] += np.bincount(flat, weights=weights[:, :, k].ravel(), minlength=symbols)
-    return [start, move, emit.T.copy()]
+            emit[:, k] += np.bincount(places, weights=weight[:, k], minlength=symbols)
+    return start, move, emit.T.copy(), log
 
 
 def log_probabilities(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
@@ -313,39 +332,74 @@ def log_probabilities(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _stretches(texts: list[bytes]) -> list[np.ndarray]:
-    every = [np.frombuffer(x, dtype="<u2") for x in texts]
-    return [x[k : k + STRETCH] for x in every for k in range(0, len(x), STRETCH)]
+def _summed(encoded: DataFrame, size: int, add: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum of ``add`` over the symbols of all rows of ``encoded``, an array of ``size`` numbers."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += add([np.frombuffer(x, dtype="<u2") for x in batch.column("symbols").to_pylist()])
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+
+    total = np.zeros(size)
+    for cell, n in encoded.select("symbols").mapInArrow(partial, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        total[cell] = n
+    return total
+
+
+def neighbour_counts(sequences: list[np.ndarray], symbols: int) -> np.ndarray:
+    """How often each symbol comes before and after symbols of each of ``NEIGHBOURS`` kinds; the commonest ones have a kind each."""
+    out = np.zeros(symbols * 2 * NEIGHBOURS)
+    if sequences:
+        flat = np.concatenate(sequences).astype(np.int64)
+        inner = np.ones(len(flat), dtype=bool)
+        inner[np.cumsum([len(x) for x in sequences]) - 1] = False
+        one, two = flat[:-1][inner[:-1]], flat[1:][inner[:-1]]
+        out += np.bincount(one * 2 * NEIGHBOURS + two % NEIGHBOURS, minlength=len(out))
+        out += np.bincount((two * 2 + 1) * NEIGHBOURS + one % NEIGHBOURS, minlength=len(out))
+    return out
+
+
+def word_classes(counts: np.ndarray, classes: int) -> np.ndarray:
+    """Symbols with similar neighbours share a class; ``counts`` has a row of neighbour counts per symbol."""
+    weight = counts.sum(axis=1)
+    points = np.sqrt(counts / np.maximum(weight, 1)[:, None])
+    centres = [points[np.argmax(weight)]]
+    for _ in range(classes - 1):
+        # The next centre is far from the others and common.
+        far = np.min([((points - c) ** 2).sum(axis=1) for c in centres], axis=0)
+        centres.append(points[np.argmax(far * weight)])
+    centres = np.array(centres)
+    for _ in range(30):
+        nearest = np.argmin(((points[:, None] - centres) ** 2).sum(axis=2), axis=1)
+        for k in range(classes):
+            own = nearest == k
+            if weight[own].sum():
+                centres[k] = np.average(points[own], axis=0, weights=weight[own])
+    return nearest
 
 
 def fit(encoded: DataFrame, symbols: int, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Train on all rows of ``encoded``, beginning with a model of a bounded sample of them."""
-    rng = np.random.default_rng(0)
-    # About SAMPLE_TEXTS of them, whichever the size of the corpus.
-    chosen = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= SAMPLE_TEXTS / max(1, encoded.count())
-    sample = encoded.where(chosen).orderBy("doc_id").select(F.substring("symbols", 1, 8 * STRETCH).alias("s"))
-    some = _stretches([bytes(r["s"]) for r in sample.collect()])
-    model = Model.from_counts(rng.random(states), rng.random((states, states)) + 4 * np.eye(states), rng.random((states, symbols)))
-    for _ in range(SAMPLE_ROUNDS if some else 0):
-        model = Model.from_counts(*expected_counts(model, some))
-    sizes = [states, states * states, states * symbols]
+    """Train on the whole texts of all rows of ``encoded`` until the likelihood settles."""
+    near = _summed(encoded, symbols * 2 * NEIGHBOURS, lambda texts: neighbour_counts(texts, symbols)).reshape(symbols, -1)
+    # Each symbol mostly comes from the state of its class.
+    share = np.full((states, symbols), 0.2 / states)
+    share[word_classes(near, states), np.arange(symbols)] += 0.8
+    model = Model.from_counts(np.ones(states), np.ones((states, states)) + states * np.eye(states), share * near.sum(axis=1))
+    before, bounds = -np.inf, np.cumsum([states, states * states, states * symbols])
     for _ in range(rounds):
         shared = encoded.sparkSession.sparkContext.broadcast((model.start, model.move, model.emit))
 
-        def partial(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(sum(sizes))
-            for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    texts = _stretches(batch.column("symbols").slice(at, 500).to_pylist())
-                    total += np.concatenate([x.ravel() for x in expected_counts(Model(*shared.value), texts)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "n"])
-
-        cells = encoded.select("symbols").mapInArrow(partial, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n"))
-        total = np.zeros(sum(sizes))
-        for cell, n in cells.collect():
-            total[cell] = n
-        start, move, emit = np.split(total, np.cumsum(sizes)[:-1])
+        def expected(texts: list[np.ndarray], shared=shared) -> np.ndarray:
+            *counts, log = expected_counts(Model(*shared.value), texts)
+            return np.concatenate([*(x.ravel() for x in counts), [log, sum(map(len, texts))]])
+
+        start, move, emit, (log, tokens) = np.split(_summed(encoded, int(bounds[-1]) + 2, expected), bounds)
         model = Model.from_counts(start, move.reshape(states, states), emit.reshape(states, symbols))
+        if log / max(tokens, 1) - before < SETTLED:
+            break
+        before = log / max(tokens, 1)
     return model
 
 
