@@ -24,6 +24,7 @@ empty results.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ STATES = 8
 SYMBOLS = 4096
 FREQUENT = 50_000
 SHARD_WORDS = 1 << 20
-STRETCH = 128
+# Tokens whose states are held at once.
+STRETCH = 1 << 20
 NEIGHBOURS = 16
 # Passes end when one gains less than this, in log10 a token.
 SETTLED = 0.002
@@ -268,45 +270,55 @@ def _side_by_side(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray,
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Baum-Welch: expected starts, moves and emissions over whole ``sequences``, and log10 of their chance.
 
-    The forward pass keeps its state every ``STRETCH`` steps.  The backward pass
-    works those steps out again, so long sequences need little memory.
+    Steps are cut into stretches of about ``STRETCH`` tokens.  The forward pass keeps
+    the state before each and all of the last one.  The backward pass works the
+    other stretches out again, so many long sequences need little memory.
     """
     states, symbols = model.emit.shape
     start, move, emit, log = np.zeros(states), np.zeros((states, states)), np.zeros((symbols, states)), 0.0
     if not sequences:
         return start, move, emit.T.copy(), log
     flat, begins, active = _side_by_side(sequences)
-    chances = np.ascontiguousarray(model.emit.T)
+    # Single precision is enough for chances that every step scales back to 1.
+    moves, first_chances, chances = (np.ascontiguousarray(x, dtype=np.float32) for x in (model.move, model.start, model.emit.T))
 
     def step(t: int, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         n = active[t]
-        now = (before[:n] @ model.move if t else model.start) * chances[flat[begins[:n] + t]]
+        now = (before[:n] @ moves if t else first_chances) * chances[flat[begins[:n] + t]]
         scale = now.sum(axis=1, keepdims=True)
         return now / scale, scale
 
+    stretch = (np.cumsum(active) - active) // STRETCH
+    edges = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(active)]
     kept, now = [], None
-    for t in range(len(active)):
-        if t % STRETCH == 0:
-            kept.append(now)
-        now, scale = step(t, now)
-        log += float(np.log10(scale).sum())
-    back = np.ones((len(begins), states))
-    for first in range((len(kept) - 1) * STRETCH, -1, -STRETCH):
-        forward, scales, seen, weights = [kept[first // STRETCH]], [], [], []
-        for t in range(first, min(first + STRETCH, len(active))):
-            now, scale = step(t, forward[-1])
-            forward.append(now)
-            scales.append(scale)
-        for t in range(first + len(scales) - 1, first - 1, -1):
+    for first, end in pairwise(edges):
+        kept.append(now)
+        forward, scales = [now], []
+        for t in range(first, end):
+            now, scale = step(t, now)
+            log += float(np.log10(scale).sum(dtype=np.float64))
+            if end == len(active):
+                forward.append(now)
+                scales.append(scale)
+    back = np.ones((len(begins), states), dtype=np.float32)
+    for before, first, end in reversed(list(zip(kept, edges, edges[1:]))):
+        if end < len(active):
+            forward, scales = [before], []
+            for t in range(first, end):
+                now, scale = step(t, forward[-1])
+                forward.append(now)
+                scales.append(scale)
+        seen, weights = [], []
+        for t in range(end - 1, first - 1, -1):
             n, at = active[t], t - first
             seen.append(flat[begins[:n] + t])
             weights.append(forward[at + 1] * back[:n])
             if t:
                 onward = chances[seen[-1]] * back[:n] / scales[at]
                 move += model.move * (forward[at][:n].T @ onward)
-                back[:n] = onward @ model.move.T
+                back[:n] = onward @ moves.T
         if first == 0:
-            start += weights[-1].sum(axis=0)
+            start += weights[-1].sum(axis=0, dtype=np.float64)
         places, weight = np.concatenate(seen), np.concatenate(weights)
         for k in range(states):
             emit[:, k] += np.bincount(places, weights=weight[:, k], minlength=symbols)
