@@ -61,6 +61,11 @@ class LandedTables:
         """The landings whose file-name date lies in ``[start, end]``, with ``report_date``."""
         return files_in_range(self.files, start, end)
 
+    def between(self, start, end) -> LandedTables:
+        """The landings dated ``[start, end]`` alone, read once for several loads of that range."""
+        files = saved(self.dated_files(start, end).drop("report_date"))
+        return LandedTables(files, saved(join_small(self.lines, files.select("file_id"), "file_id", "left_semi")), self.layouts)
+
     def conform(self, start, end) -> ConformResult:
         return conform_reports(self.files.sparkSession, self, start, end)
 

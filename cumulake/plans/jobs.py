@@ -28,6 +28,7 @@ from cumulake.plans.ingest import DEFAULT_START, LandedTables, ReportFolder, con
 from cumulake.plans.history import lake_year_counts
 from cumulake.plans.marts import DEFAULT_AS_OF, DEFAULT_DAYS, cases_last_3m, fulldataset, monthly_cases_grouped
 from cumulake.sinks.files import empty_partition, seed_lake, write_csv_export, write_lake, write_mart
+from cumulake.sinks.versions import VersionedLake
 from cumulake.sinks.workspace import new_workspace, saved
 from cumulake.sources.tables import lake_rows, read_lake
 
@@ -68,9 +69,18 @@ def _as_date(value) -> dt.date:
 
 
 def load_dates(
-    spark: SparkSession, landed: LandedTables | ReportFolder, lake_uri: str, start, end, on_missing: str = "error"
+    spark: SparkSession,
+    landed: LandedTables | ReportFolder,
+    lake: str | VersionedLake,
+    start,
+    end,
+    on_missing: str = "error",
 ) -> LoadResult:
-    """Conform the landed reports of ``[start, end]`` and replace their lake partitions.
+    """Conform the landed reports of ``[start, end]`` and replace their dates in the lake.
+
+    A lake given by its folder gets its partitions replaced one by one.  A
+    :class:`VersionedLake` gets a new version, also by a load without files, so
+    readers see all dates of a load at once.
 
     A date with at least one file gets its partition replaced whole, even by
     no rows; a date without files fails the load under ``on_missing='error'``
@@ -90,19 +100,21 @@ def load_dates(
 
     result = landed.conform(start, end)
     replaced = sorted(with_files)
-    if replaced:
-        write_lake(result.rows, lake_uri)
+    if isinstance(lake, VersionedLake):
+        loaded = sum(lake.replace(result.rows, replaced).values())
+    elif replaced:
+        write_lake(result.rows, lake)
         with_rows = {r[0] for r in result.rows.select("report_date").distinct().collect()}
         # Only dates that still hold rows need emptying; a load without any rows may find no lake to read.
         held = set(replaced)
         if with_rows:
-            dates = _lake_between(spark, lake_uri, start, end).select("report_date").distinct()
+            dates = _lake_between(spark, lake, start, end).select("report_date").distinct()
             held = {r[0] for r in dates.collect()}
         for day in replaced:
             if day in held and day not in with_rows:
-                empty_partition(spark, lake_uri, day)
+                empty_partition(spark, lake, day)
         # Counted from the replaced partitions' Parquet footers once all are in place.
-        loaded = _lake_between(spark, lake_uri, start, end).join(
+        loaded = _lake_between(spark, lake, start, end).join(
             spark.createDataFrame([(d,) for d in replaced], "report_date date"), "report_date", "left_semi"
         ).count()
     else:
@@ -118,15 +130,15 @@ def backfill_range(year: int, as_of) -> tuple[dt.date, dt.date]:
 
 
 def backfill_year(
-    spark: SparkSession, landed: LandedTables | ReportFolder, lake_uri: str, year: int, as_of, on_missing: str = "error"
+    spark: SparkSession, landed: LandedTables | ReportFolder, lake: str | VersionedLake, year: int, as_of, on_missing: str = "error"
 ) -> LoadResult:
     """Load one year of landed reports into the lake, replacing the loaded dates."""
     start, end = backfill_range(int(year), as_of)
-    return load_dates(spark, landed, lake_uri, start, end, on_missing)
+    return load_dates(spark, landed, lake, start, end, on_missing)
 
 
 def resume_backfill(
-    spark: SparkSession, landed: LandedTables, lake_uri: str, year: int, as_of, on_missing: str = "skip"
+    spark: SparkSession, landed: LandedTables, lake: str | VersionedLake, year: int, as_of, on_missing: str = "skip"
 ) -> LoadResult:
     """Restart a stopped backfill: the load is idempotent, so rerunning it finishes the job.
 
@@ -134,15 +146,15 @@ def resume_backfill(
     completed, so whatever a stopped run left, the rerun ends with the lake
     of one uninterrupted run.
     """
-    return backfill_year(spark, landed, lake_uri, year, as_of, on_missing)
+    return backfill_year(spark, landed, lake, year, as_of, on_missing)
 
 
 def ingest_day(
-    spark: SparkSession, landed: LandedTables | ReportFolder, lake_uri: str, as_of, on_missing: str = "error"
+    spark: SparkSession, landed: LandedTables | ReportFolder, lake: str | VersionedLake, as_of, on_missing: str = "error"
 ) -> LoadResult:
     """Load the reports of the day before ``as_of`` and replace that day's partition."""
     day = _as_date(as_of) - dt.timedelta(days=1)
-    return load_dates(spark, landed, lake_uri, day, day, on_missing)
+    return load_dates(spark, landed, lake, day, day, on_missing)
 
 
 def catch_up_lake(spark: SparkSession, landed: LandedTables, lake_uri: str, as_of) -> LoadResult:
@@ -214,6 +226,12 @@ def _seeded_lake(spark: SparkSession, root: str) -> str:
     return lake
 
 
+def _versioned_lake(spark: SparkSession, root: str) -> VersionedLake:
+    lake = VersionedLake(spark, new_workspace(spark, "versions"))
+    lake.replace(lake_rows(spark, root))
+    return lake
+
+
 def _lake_between(spark: SparkSession, lake: str, start, end) -> DataFrame:
     rows = read_lake(spark, lake)
     return rows.where((F.col("report_date") >= date_lit(start)) & (F.col("report_date") <= date_lit(end)))
@@ -233,6 +251,31 @@ def ingest_day_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, on_mis
     return _lake_between(spark, lake, result.start, result.end)
 
 
+def resume_backfill_query(
+    spark: SparkSession, root: str, year: int = 2021, as_of=DEFAULT_AS_OF, on_missing: str = "skip"
+) -> DataFrame:
+    """The year's rows after a backfill that may be stopped and started again; readers see none of it until it is whole."""
+    lake = _versioned_lake(spark, root)
+    result = resume_backfill(spark, LandedTables.read(spark, root), lake, year, as_of, on_missing)
+    return lake.read().where(F.col("report_date").between(date_lit(result.start), date_lit(result.end)))
+
+
+def undo_bad_load_query(
+    spark: SparkSession, root: str, first=dt.date(2023, 2, 21), last=dt.date(2023, 3, 10), bad=dt.date(2023, 2, 25)
+) -> DataFrame:
+    """Daily loads from ``first`` to ``last``, then the load of ``bad`` undone: what each version holds of those dates."""
+    first, last, bad = _as_date(first), _as_date(last), _as_date(bad)
+    day = dt.timedelta(days=1)
+    lake, landed = _versioned_lake(spark, root), LandedTables.read(spark, root).between(first - day, last - day)
+    for n in range((last - first).days + 1):
+        ingest_day(spark, landed, lake, first + n * day, on_missing="skip")
+    lake.undo((bad - first).days + 1)
+    rows = lake.read_versions(lake.versions()).where(F.col("report_date").between(date_lit(first - day), date_lit(last - day)))
+    return rows.groupBy("version", "report_date").agg(
+        F.count("*").alias("row_count"), F.coalesce(F.sum(F.col("Confirmed").cast("bigint")), F.lit(0)).alias("confirmed")
+    )
+
+
 def rebuild_marts_query(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return rebuild_marts(spark, lake_rows(spark, root), new_workspace(spark, "marts"), as_of)
 
