@@ -6,6 +6,9 @@ holds its rows.  It is written aside and then renamed into place, so readers see
 lake before a load or after it, never half of it, and a stopped load leaves no trace
 in what they read.  Older versions stay readable, and one load can be undone alone.
 
+Rows that daily work no longer needs can move to an archive.  One version takes them
+out of the daily rows and into the archive, so no stop loses or doubles any.
+
 Loads take turns: two writers at once would each build on the same version, and the
 second fails when it finds its number taken.
 """
@@ -24,7 +27,9 @@ from cumulake.operators.joins import join_small
 from cumulake.schema import LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.files import by_partition
 
-Loads = dict[dt.date, str]
+DAILY, ARCHIVED = "daily", "archived"
+# The names of the loads that hold each report date's rows; a name begins with the kind of rows.
+Loads = dict[dt.date, list[str]]
 
 
 class VersionedLake:
@@ -46,7 +51,7 @@ class VersionedLake:
         return sorted(int(name.removesuffix(".json")) for name in names if name[0] not in "._")
 
     def loads(self, version: int | None = None) -> Loads:
-        """The load that holds each report date's rows in a version (the newest by default)."""
+        """The loads that hold each report date's rows in a version (the newest by default)."""
         if version is None:
             version = max(self.versions(), default=None)
         if version is None:
@@ -54,13 +59,13 @@ class VersionedLake:
         stream = self._files.open(self._path(f"{version}.json"))
         text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         stream.close()
-        return {dt.date.fromisoformat(day): load for day, load in json.loads(text).items()}
+        return {dt.date.fromisoformat(day): names for day, names in json.loads(text).items()}
 
     def _publish(self, loads: Loads) -> int:
         version = max(self.versions(), default=-1) + 1
         aside, final = self._path(f"_{uuid.uuid4().hex}"), self._path(f"{version}.json")
         out = self._files.create(aside, False)
-        out.write(bytearray(json.dumps({day.isoformat(): load for day, load in sorted(loads.items())}), "utf-8"))
+        out.write(bytearray(json.dumps({day.isoformat(): names for day, names in sorted(loads.items())}), "utf-8"))
         out.close()
         if self._files.exists(final) or not self._files.rename(aside, final):
             self._files.delete(aside, False)
@@ -75,23 +80,35 @@ class VersionedLake:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.uri}/loads").parquet(*paths)
 
+    def _write(self, rows: DataFrame, kind: str) -> tuple[str, dict[dt.date, int]]:
+        """Write a load; returns its name and the number of rows of each date that has any."""
+        load = f"{kind}-{uuid.uuid4().hex}"
+        # Ordered rows let readers skip the row groups of other dates.
+        ordered = by_partition(rows.select(*LAKE_COLUMNS), "report_date").sortWithinPartitions("report_date")
+        ordered.write.parquet(f"{self.uri}/loads/load={load}")
+        # One row per calendar day of the load.
+        return load, {r["report_date"]: r["count"] for r in self._rows([load]).groupBy("report_date").count().collect()}
+
     def replace(self, rows: DataFrame, dates: Iterable[dt.date] | None = None) -> dict[dt.date, int]:
         """Publish a version in which ``dates`` hold just ``rows``; other dates keep theirs.
 
-        ``dates`` are by default those of the rows.  Returns the number of rows written for each date that has any.
+        ``dates`` are by default those of the rows.  Archived rows of these dates are replaced too.
+        Returns the number of rows written for each date that has any.
         """
-        load, dates = f"v{uuid.uuid4().hex}", None if dates is None else list(dates)
-        counts = {}
-        if dates != []:
-            folder = f"{self.uri}/loads/load={load}"
-            # Ordered rows let readers skip the row groups of other dates.
-            by_partition(rows.select(*LAKE_COLUMNS), "report_date").sortWithinPartitions("report_date").write.parquet(folder)
-            # One row per calendar day of the load.
-            counts = {r["report_date"]: r["count"] for r in self._rows([load]).groupBy("report_date").count().collect()}
-        kept = {day: of for day, of in self.loads().items() if day not in (counts if dates is None else dates)}
-        self._publish(kept | dict.fromkeys(counts, load))
+        dates = None if dates is None else list(dates)
+        load, counts = ("", {}) if dates == [] else self._write(rows, DAILY)
+        gone = counts if dates is None else dates
+        self._publish({day: names for day, names in self.loads().items() if day not in gone} | {day: [load] for day in counts})
         return counts
 
+    def archive(self, daily: DataFrame, archived: DataFrame) -> None:
+        """Publish a version with just ``daily`` as daily rows, and ``archived`` added to the archive."""
+        held = {day: [name for name in names if name.startswith(ARCHIVED)] for day, names in self.loads().items()}
+        for load, counts in (self._write(daily, DAILY), self._write(archived, ARCHIVED)):
+            for day in counts:
+                held.setdefault(day, []).append(load)
+        self._publish({day: names for day, names in held.items() if names})
+
     def undo(self, version: int) -> int:
         """Publish a version without the load that made ``version``; returns the new version's number.
 
@@ -105,13 +122,13 @@ class VersionedLake:
                     now[day] = before[day]
         return self._publish(now)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version (the newest by default)."""
-        return self.read_versions([max(self.versions()) if version is None else version]).drop("version")
+    def read(self, version: int | None = None, kind: str = DAILY) -> DataFrame:
+        """The daily or archived rows of a version (the newest by default)."""
+        return self.read_versions([max(self.versions()) if version is None else version], kind).drop("version")
 
-    def read_versions(self, versions: Iterable[int]) -> DataFrame:
-        """The rows of several versions, with ``version``; what versions share is read once."""
-        held = [(v, day, load) for v in versions for day, load in self.loads(v).items()]
+    def read_versions(self, versions: Iterable[int], kind: str = DAILY) -> DataFrame:
+        """The daily or archived rows of several versions, with ``version``; what versions share is read once."""
+        held = [(v, day, load) for v in versions for day, names in self.loads(v).items() for load in names if load.startswith(kind)]
         of = self.spark.createDataFrame(held, "version int, report_date date, load string")
         of = of.groupBy("load", "report_date").agg(F.sort_array(F.collect_list("version")).alias("versions"))
         rows = join_small(self._rows(load for _, _, load in held), of, ["load", "report_date"])

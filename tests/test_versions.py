@@ -4,10 +4,10 @@ import datetime as dt
 
 import pytest
 
-from cumulake.plans import ingest, jobs
+from cumulake.plans import archive, ingest, jobs, marts
 from cumulake.schema import LAKE_SCHEMA
-from cumulake.sinks.versions import VersionedLake
-from cumulake.sinks.workspace import new_workspace
+from cumulake.sinks.versions import ARCHIVED, VersionedLake
+from cumulake.sinks.workspace import new_workspace, saved
 from cumulake.sources.tables import lake_rows
 from oracle import spark_rows
 
@@ -68,3 +68,20 @@ def test_a_daily_load_makes_one_version(spark, sf0001):
     assert spark_rows(lake.read().where(others)) == spark_rows(lake_rows(spark, sf0001).where(others))
     loaded = spark_rows(ingest.conform_reports(spark, landed, day, day).rows)
     assert spark_rows(lake.read().where(f"report_date = '{day}'")) == loaded and len(loaded) == result.rows_loaded
+
+
+def test_archived_rows_leave_recent_outputs_as_they_are(spark, odd):
+    rows = lake_rows(spark, odd)
+    # Repeated rows, so that last rows before the cutoff have copies.
+    rows = saved(rows.unionAll(rows.where("Confirmed % 2 = 0")))
+    lake = VersionedLake(spark, new_workspace(spark, "test-archive"))
+    lake.replace(rows)
+    for as_of in (dt.date(2022, 9, 1), dt.date(2023, 2, 28)):
+        archive.archive_old_reports(lake, as_of)
+        daily, old = saved(lake.read()), saved(lake.read(kind=ARCHIVED))
+        assert spark_rows(daily.unionAll(old)) == spark_rows(rows)
+        assert spark_rows(marts.cases_last_3m(marts.fulldataset(daily), as_of)) == spark_rows(
+            marts.cases_last_3m(marts.fulldataset(rows), as_of)
+        )
+    series = marts.enrich(rows).where("Last_Update < '2022-09-01'").select("Coordinates").distinct().count()
+    assert daily.where("Last_Update < '2022-09-01'").count() == series and old.count() > 0
