@@ -3,10 +3,13 @@
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are
 the seeds.  The two words before a seed are a lexical pattern.  Patterns and the
 identifiers seen after them form a graph, which is scored in rounds: a pattern is
-trusted when enough different known identifiers follow it and hardly any others
-do; an identifier that follows trusted patterns becomes known itself and counts
-in the next round.  Identifiers discovered this way, such as phone numbers
-written without a country code, are reported as ``likely_phone`` and so on.
+trusted for a kind when enough different known identifiers of that kind follow it
+and hardly any of another kind, or numbers that cannot be of that kind.  Unknown
+identifiers that could be do not speak against it.  An identifier that follows
+trusted patterns becomes known itself and counts in the next round.  Identifiers
+discovered this way, such as phone numbers written without a country code or
+addresses written with ``[at]``, are reported as ``likely_phone`` and so on.  They may
+span several words.
 
 Texts are read once, whole.  The graph has one row per pattern and identifier,
 wherever and however often they occur.
@@ -34,8 +37,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# A word with a digit; identifiers are those with several.
-NUMBERED = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*")
+# Groups of digits, also over several words, or else a word with a digit; identifiers have several digits.
+NUMBERED = re.compile(
+    r"(?<![^\x20\x09-\x0D])(?:"
+    r"[.,;:!?\[{<\"']*+(?P<groups>[+(]{0,2}[0-9](?:[\x20()./-]{0,3}[0-9])*)(?=[.,;:!?()\[\]{}<>\"']*+(?:[\x20\x09-\x0D]|\Z))"
+    r"|[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*)"
+)
+# An address with its sign spelt out, as in "name [at] example.org" or "name(at)example(dot)org".
+SPELT = re.compile(
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(](?i:at)[\])]\x20?"
+    r"[A-Za-z0-9-]+(?:(?:\.|\x20?[\[(](?i:dot)[\])]\x20?)[A-Za-z0-9-]+)+"
+)
 QUOTES = ".,;:!?()[]{}<>\"'"
 MENTION = "struct<start:int,end:int,kind:string,identifier:string,pattern:string>"
 
@@ -79,14 +91,23 @@ def well_formed(text: str) -> list[tuple[int, int, str]]:
 def mentions(text: str) -> list[dict]:
     """Well-formed personal data and other identifiers in ``text`` (those have no kind), with the words before."""
     spans = well_formed(text)
-    found, k, covered = list(spans), 0, -1
+    others = [m.span() for m in SPELT.finditer(text)] if "at]" in (lower := text.lower()) or "at)" in lower else []
     for m in NUMBERED.finditer(text):
-        begin = m.start() + len(m[0]) - len(m[0].lstrip(QUOTES))
-        end = m.end() - len(m[0]) + len(m[0].rstrip(QUOTES))
+        begin, end = m.span("groups")
+        if begin < 0:
+            begin = m.start() + len(m[0]) - len(m[0].lstrip(QUOTES))
+            end = m.end() - len(m[0]) + len(m[0].rstrip(QUOTES))
+        elif text[begin] == "(" and ")" not in m["groups"]:
+            begin += 1
+        if end - begin >= 6 and len(_digits(text[begin:end])) >= 4:
+            others.append((begin, end))
+    found, k, covered = list(spans), 0, -1
+    for begin, end in sorted(others):
         while k < len(spans) and spans[k][0] < end:
             covered, k = max(covered, spans[k][1]), k + 1
-        if begin >= covered and end - begin >= 6 and len(_digits(text[begin:end])) >= 4:
+        if begin >= covered:
             found.append((begin, end, None))
+            covered = end
     return [
         {
             "start": begin,
@@ -110,6 +131,17 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, kind)], names=["doc_id", "mentions"])
 
 
+def _could_be(kind: str) -> Column:
+    """Whether an ``identifier`` that is not well-formed could still be of that kind."""
+    digits = F.regexp_count("identifier", F.lit("[0-9]"))
+    return {
+        "email": F.col("identifier").rlike(r"(?i)[\[(]at[\])]"),
+        "ip": F.regexp_count("identifier", F.lit("[.:]")) >= 3,
+        "card": digits.between(12, 19),
+        "phone": digits.between(7, 15),
+    }[kind]
+
+
 def discover(
     graph: DataFrame, rounds: int = ROUNDS, min_known: int = MIN_KNOWN, min_share: float = MIN_SHARE
 ) -> DataFrame:
@@ -118,18 +150,28 @@ def discover(
     ``graph`` has distinct rows of ``pattern``, ``identifier`` and ``kind`` (null where unknown).
     """
     open_ones = graph.where("kind is null").select("pattern", "identifier")
-    patterns = graph.groupBy("pattern").agg(F.count("*").alias("all"))
-    known, found = graph.where("kind is not null").select("pattern", "kind"), None
+    known, found = graph, None
     for _ in range(rounds):
-        votes = known.groupBy("pattern", "kind").agg(F.count("*").alias("known"))
+        votes = [
+            F.struct(
+                F.lit(k).alias("kind"),
+                F.count_if(F.col("kind") == k).alias("known"),
+                F.count_if(F.coalesce(F.col("kind") != k, ~_could_be(k))).alias("against"),
+            )
+            for k in KINDS
+        ]
         trusted = (
-            votes.where(F.col("known") >= min_known)
-            .join(patterns, "pattern")
-            .withColumn("share", F.col("known") / F.col("all"))
-            .where((F.col("share") >= min_share) & (F.col("pattern") != ""))
+            known.where("pattern <> ''")
+            .groupBy("pattern")
+            .agg(F.array(*votes).alias("votes"))
+            .select("pattern", F.inline("votes"))
+            .withColumn("share", F.col("known") / (F.col("known") + F.col("against")))
+            .where((F.col("known") >= min_known) & (F.col("share") >= min_share))
         )
+        fits = F.coalesce(*[F.when(F.col("kind") == k, _could_be(k)) for k in KINDS])
         now = saved(
             open_ones.join(trusted, "pattern")
+            .where(fits)
             .groupBy("identifier")
             .agg(F.max_by("kind", F.struct("share", "known", "kind")).alias("kind"))
         )
@@ -139,9 +181,7 @@ def discover(
         found = now, count
         if not count:
             break
-        known = graph.where("kind is not null").select("pattern", "kind").unionByName(
-            open_ones.join(now, "identifier").select("pattern", "kind")
-        )
+        known = graph.where("kind is not null").unionByName(open_ones.join(now, "identifier", "left"))
     return found[0]
 
 
