@@ -5,11 +5,12 @@ or not; the fingerprint keeps the majority.  Longer words are rarer and weigh
 more.  The share of differing bits of two fingerprints estimates the angle
 between the texts' word vectors.
 
-To find all fingerprints within a Hamming radius, they are cut into four blocks,
+To find all fingerprints within a Hamming radius, they are cut into six blocks,
 and each block gets a table of its own, keyed by its value.  Two fingerprints within
-the radius differ in at most a quarter of its bits in one block at least, so a query
-looks up its blocks with all changes of so few bits.  Equal fingerprints are one row
-there, however many documents share them.
+the radius differ in at most a sixth of its bits in one block at least, so a query
+looks up its blocks with all changes of so few bits: one bit for a radius of 11, or
+134 keys a query.  Equal fingerprints are one row there, however many documents
+share them.
 
 Of copies with a hundredth of their words changed, nine in ten lie within the radius.
 
@@ -34,7 +35,8 @@ from cumulake.operators.joins import join_small
 BITS = 128
 HEAVIEST = 16
 RADIUS = 11
-BLOCKS = 4
+# Where each block begins in its half of the fingerprint, and how many bits it has.
+BLOCKS = [(half, shift, width) for half in ("high", "low") for shift, width in ((0, 22), (22, 21), (43, 21))]
 IDS_PER_RANGE = 1024
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -84,25 +86,31 @@ def hex_of(prefix: str = "") -> Column:
 
 def similar_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """For each distinct fingerprint of ``queries``, ``n_near``: how many rows of ``prints`` lie within ``radius`` bits."""
-    width = BITS // BLOCKS
-    changes = [sum(1 << bit for bit in bits) for n in range(radius // BLOCKS + 1) for bits in itertools.combinations(range(width), n)]
-
-    def keys() -> Column:
-        """The block's value and, above it, the number of its table."""
-        halves = [(half, shift) for half in ("high", "low") for shift in (width, 0)]
-        blocks = [F.shiftrightunsigned(half, shift).bitwiseAND(F.lit((1 << width) - 1)) for half, shift in halves]
-        return F.array(*[b.bitwiseXOR(F.lit(k << width).cast("long")) for k, b in enumerate(blocks)])
-
-    change = F.explode(F.lit(changes).cast("array<long>")).alias("change")
-    asked = (
-        queries.select("high", "low")
-        .distinct()
-        .select(F.col("high").alias("q_high"), F.col("low").alias("q_low"), F.explode(keys()).alias("key"))
-        .select("q_high", "q_low", "key", change)
-        .select("q_high", "q_low", F.col("key").bitwiseXOR(F.col("change")).alias("key"))
+    flips = radius // len(BLOCKS)
+
+    def key(number: int, change: Column | None = None) -> Column:
+        """The block's value, changed if asked for, and above it the number of its table."""
+        half, shift, width = BLOCKS[number]
+        value = F.shiftrightunsigned(half, shift).bitwiseAND(F.lit((1 << width) - 1))
+        value = value if change is None else value.bitwiseXOR(change)
+        return value.bitwiseXOR(F.lit(number << 32).cast("long"))
+
+    def changed(number: int) -> Column:
+        bits = range(BLOCKS[number][2])
+        changes = [sum(1 << bit for bit in chosen) for n in range(flips + 1) for chosen in itertools.combinations(bits, n)]
+        return F.transform(F.lit(changes).cast("array<long>"), lambda change: key(number, change))
+
+    numbers = range(len(BLOCKS))
+    asked = queries.select("high", "low").distinct().select(
+        F.col("high").alias("q_high"), F.col("low").alias("q_low"), F.explode(F.concat(*map(changed, numbers))).alias("key")
     )
-    found = prints.groupBy("high", "low").agg(F.count("*").alias("copies")).select("high", "low", "copies", F.explode(keys()).alias("key"))
-    near = asked.join(found, "key").where(distance("q_", "") <= radius)
+    found = (
+        prints.groupBy("high", "low")
+        .agg(F.count("*").alias("copies"))
+        .select("high", "low", "copies", F.explode(F.array(*map(key, numbers))).alias("key"))
+    )
+    # Spark takes a side for as small as it was before its keys were made, and would broadcast it.
+    near = asked.hint("merge").join(found, "key").where(distance("q_", "") <= radius)
     # A pair can agree in several blocks.
     once = near.groupBy("q_high", "q_low", "high", "low").agg(F.min("copies").alias("copies"))
     return once.groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("copies").alias("n_near"))
