@@ -29,12 +29,18 @@ from cumulake.operators.joins import join_small
 from cumulake.plans.ingest import DEFAULT_END, DEFAULT_START, LOADABLE
 from cumulake.schema import CANONICAL_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.workspace import new_workspace
-from cumulake.sources.tables import read_table
+from cumulake.sources.tables import read_table, table_path
 from cumulake.sources.reports import parse_lines
 
 LOCATION = ["Coordinates", "Province_State", "Country_Region"]
 
 
+def read_table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of a tables folder as a stream, whether it is one file or a folder of files."""
+    # A stream takes a plain path for a folder, but a pattern for either.
+    return read_stream(spark, f"{table_path(root, name)[:-1]}[t]", schema)
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -301,7 +307,7 @@ REPORT_LINES_SCHEMA = T.StructType(
 
 
 def _lake_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_stream(spark, root, LAKE_SCHEMA, "lake_rows.parquet")
+    return read_table_stream(spark, root, "lake_rows", LAKE_SCHEMA)
 
 
 def stream_latest_by_location_query(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,20 @@ def test_lake_streams_resume_and_ignore_arrival_order(spark, odd, run, sql):
     assert_same(result, odd, sql)
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, odd):
+    """The odd rows with each table in several files, as Spark writes it."""
+    root = tempfile.mkdtemp(prefix="cumulake-tables-")
+    for name in ("lake_rows", "report_files", "report_lines", "report_layouts"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_country_totals_of_a_table_in_several_files(spark, odd, many_files):
+    assert_same(sq.stream_country_totals_query(spark, many_files), odd, sq.STREAM_COUNTRY_TOTALS_SQL)
+    assert sq.stream_dedupe_lake_rows_query(spark, many_files).count() > 0
+
+
 def test_landing_counts_hourly_matches_sql(spark, sf001):
     assert_same(sq.stream_landing_counts_hourly_query(spark, sf001), sf001, sq.STREAM_LANDING_COUNTS_HOURLY_SQL)
 
