@@ -332,8 +332,8 @@ def stream_late_row_counts_query(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_landing_counts_hourly_query(spark: SparkSession, root: str) -> DataFrame:
     work = new_workspace(spark, "stream-landings")
-    landings = read_stream(spark, root, REPORT_FILES_SCHEMA, "report_files.parquet")
-    lines = read_stream(spark, root, REPORT_LINES_SCHEMA, "report_lines.parquet")
+    landings = read_table_stream(spark, root, "report_files", REPORT_FILES_SCHEMA)
+    lines = read_table_stream(spark, root, "report_lines", REPORT_LINES_SCHEMA)
     return run_landing_counts_hourly(spark, landings, lines, f"{work}/out", f"{work}/checkpoint")
 
 

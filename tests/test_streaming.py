@@ -72,6 +72,10 @@ def test_latest_counts_of_a_table_in_several_files(spark, odd, many_files):
     assert_same(sq.stream_latest_by_location_query(spark, many_files), odd, sq.STREAM_LATEST_BY_LOCATION_SQL)
 
 
+def test_landing_counts_hourly_of_tables_in_several_files(spark, odd, many_files):
+    assert_same(sq.stream_landing_counts_hourly_query(spark, many_files), odd, sq.STREAM_LANDING_COUNTS_HOURLY_SQL)
+
+
 def test_landing_counts_hourly_matches_sql(spark, sf001):
     assert_same(sq.stream_landing_counts_hourly_query(spark, sf001), sf001, sq.STREAM_LANDING_COUNTS_HOURLY_SQL)
 
