@@ -76,6 +76,11 @@ def test_landing_counts_hourly_of_tables_in_several_files(spark, odd, many_files
     assert_same(sq.stream_landing_counts_hourly_query(spark, many_files), odd, sq.STREAM_LANDING_COUNTS_HOURLY_SQL)
 
 
+def test_ingest_of_tables_in_several_files(spark, odd, many_files):
+    rows = sq.stream_ingest_reports_query(spark, many_files)
+    assert rows.count() == sq.stream_ingest_reports_query(spark, odd).count() > 0
+
+
 def test_landing_counts_hourly_matches_sql(spark, sf001):
     assert_same(sq.stream_landing_counts_hourly_query(spark, sf001), sf001, sq.STREAM_LANDING_COUNTS_HOURLY_SQL)
 
