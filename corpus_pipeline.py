@@ -17,7 +17,7 @@ from cumulake.llm.common import documents
 from cumulake.llm.jaccard import without_near_duplicates
 from cumulake.llm.language import in_known_language
 from cumulake.llm.mixing import mixed_documents
-from cumulake.llm.packing import pack_documents
+from cumulake.llm.packing import pack_documents, sequences
 from cumulake.llm.secrets import without_secrets
 from cumulake.sinks.workspace import new_workspace
 
@@ -39,7 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return pack_documents(docs)
+    return sequences(pack_documents(docs))
 
 
 STAGES = [
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``root``; the result is the packed sequences' pieces."""
+    """Apply all stages to the ``documents`` table of ``root``; the result is the packed sequences with their token ids."""
     docs, folder = documents(spark, root), new_workspace(spark, "corpus")
     for name, stage in STAGES:
         path = f"{folder}/{name}.parquet"

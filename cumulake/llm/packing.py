@@ -9,7 +9,8 @@ documents without waiting for the windows before, carries deficits across
 windows and partitions alike, and fills every window but the last.
 
 Sources too small for two tokens a window share one queue.  Texts are tokenized
-once; the token ids are kept in the shared checkpoint folder and never shuffled.
+once, and each piece carries its token ids; :func:`sequences` puts the pieces of a
+window together.
 
 Defined results: a null text counts as empty and gives only the end id.  Rows
 that repeat a document id are packed separately.  Empty tables give no pieces.
@@ -38,6 +39,7 @@ WINDOW = 2048
 END_ID = 1
 TOKENS = "doc_id long, queue string, part int, start long, length long, ids binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES_WITH_IDS = f"{PIECES}, ids array<int>"
 # How the vocabulary splits a text before merging bytes, and its one special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
@@ -158,6 +160,7 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
             for at in range(0, batch.num_rows, ROWS_OUT):
                 rows = batch.slice(at, ROWS_OUT).to_pydict()
                 out: list[tuple] = []
+                packed = np.frombuffer(b"".join(rows["ids"]), dtype="<u2").astype(np.int32)
                 for doc_id, ids, first, total, q0, q1 in zip(*[rows[c] for c in ("doc_id", "ids", "first", "total", "q0", "q1")]):
                     data = memoryview(np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes())
                     length = len(data) // 4
@@ -181,17 +184,19 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
                             done += n
                         if done < length:
                             w, begin = w + 1, end
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * len(names))], names=names
-                )
+                columns = [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * len(names))]
+                # Pieces follow each other as their tokens do.
+                cuts = np.cumsum([0, *[piece[2] for piece in out]], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(cuts), pa.array(packed))
+                yield pa.RecordBatch.from_arrays([*columns, ids], names=[*names, "ids"])
 
     placed = join_small(tokens, queue_places(tokens, window), ["queue", "part"])
     placed = placed.select("doc_id", "ids", (F.col("first") + F.col("start")).alias("first"), "total", "q0", "q1")
-    return placed.mapInArrow(run, PIECES)
+    return placed.mapInArrow(run, PIECES_WITH_IDS)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW) -> DataFrame:
-    """Pieces of all ``docs`` (``doc_id``, ``source``, ``text``) in sequences of ``window`` tokens.
+    """Pieces of all ``docs`` (``doc_id``, ``source``, ``text``) with their token ``ids``, in sequences of ``window`` tokens.
 
     ``tokenizer_dir`` holds the vocabulary's rank file, ``byte_bpe_50k.tiktoken``;
     the default is the folder that the environment variable TOKENIZER_DIR names.
@@ -202,6 +207,24 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     return pack(saved(tokenize(docs.select("doc_id", queue.alias("queue"), "text"), ranks)), window)
 
 
+def sequences(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The packed sequences: each has ``window`` token ``ids``, the first ``length`` of them from documents.
+
+    ``pieces`` tells which document's tokens lie where.  Only the last sequence can
+    be short of tokens; end ids fill it up.
+    """
+    piece = F.struct("offset", "doc_id", "start", "length", "ids")
+    # Rows go to their sequence as they are: no task holds two pieces of many sequences to combine.
+    gathered = pieces.repartition("sequence_id").groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    ids = F.flatten("pieces.ids")
+    return gathered.select(
+        "sequence_id",
+        F.concat(ids, F.array_repeat(F.lit(END_ID), F.lit(window) - F.size(ids))).alias("ids"),
+        F.size(ids).alias("length"),
+        F.transform("pieces", lambda p: p.dropFields("ids")).alias("pieces"),
+    )
+
+
 def pack_documents_query(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of full sequences that each hold the sources in their shares."""
-    return pack_documents(documents(spark, root, "doc_id", "source", "text"))
+    return pack_documents(documents(spark, root, "doc_id", "source", "text")).drop("ids")
