@@ -32,6 +32,8 @@ from cumulake.operators.joins import join_small
 from cumulake.sinks.workspace import saved
 
 SLOPES = 8
+# Points that a task holds in memory, on average.
+RANGE_POINTS = 1 << 18
 
 # Python workers run these functions without importing this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -211,17 +213,24 @@ def _find_crossing_pools(series: list[_Series], ask: Callable[[dict], dict]) ->
 
 
 def closest_nondecreasing(
-    points: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str = "Confirmed", copies: str = "copies"
+    points: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str = "Confirmed", copies: str = "copies",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Append ``fitted``, the closest non-decreasing series to ``value``, and ``previous``, the fitted value before it.
 
     ``keys`` name the series and ``order_by`` the order of its points; together
     they are unique and ``keys`` are never null.  ``value`` is a whole number and
     ``copies`` says how often the point counts.  ``previous`` is 0 at a series' start.
+    ``at_most`` is a bound on the number of points, which are counted without it.
+    The number of ranges grows with it, so that a range always fits in a task's memory.
     """
     sort = [*keys, *order_by]
+    count = points.count() if at_most is None else at_most
+    n = -(-count // RANGE_POINTS)
+    # Fewer points than that for each core are left to Spark to divide.
+    by = (n, *sort) if n > points.sparkSession.sparkContext.defaultParallelism else sort
     whole = {c: F.col(c).cast("long") for c in (value, copies)}
-    ranges = points.withColumns({f"_{c}": x for c, x in whole.items()}).repartitionByRange(*sort).sortWithinPartitions(*sort)
+    ranges = points.withColumns({f"_{c}": x for c, x in whole.items()}).repartitionByRange(*by).sortWithinPartitions(*sort)
     ordered = saved(ranges.withColumn("part", F.spark_partition_id()))
     of = (keys, f"_{value}", f"_{copies}")
     series = _border_pieces(ordered, *of)

@@ -27,8 +27,9 @@ def monotone_repair(lake: DataFrame, keys: Sequence[str] = PLACE_SERIES) -> Data
     fitted as one point that counts as often as it occurs.
     """
     point = [*keys, "Last_Update", "Confirmed"]
-    points = enrich(lake).where("Confirmed is not null").groupBy(*point).agg(F.count("*").alias("copies"))
-    fitted = closest_nondecreasing(points, keys, ["Last_Update", "Confirmed"])
+    counted = enrich(lake).where("Confirmed is not null")
+    points = counted.groupBy(*point).agg(F.count("*").alias("copies"))
+    fitted = closest_nondecreasing(points, keys, ["Last_Update", "Confirmed"], at_most=counted.count())
     copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     first = F.when(F.col("copy") == 1, F.col("fitted") - F.col("previous")).otherwise(0.0)
     return fitted.select(*point, "fitted", "previous", copy).select(*point, "fitted", first.alias("repaired_diff"))

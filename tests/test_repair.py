@@ -85,6 +85,15 @@ def test_one_series_may_lie_in_many_ranges(spark, monkeypatch):
         assert [p for *_, p in found] == pytest.approx([0.0, *expected[:-1]]), name
 
 
+def test_more_points_make_more_ranges_not_longer_ones(spark, monkeypatch):
+    ranges = CountedRanges()
+    monkeypatch.setattr(monotone, "saved", ranges.saved)
+    monkeypatch.setattr(monotone, "RANGE_POINTS", 10)
+    points = spark.range(600).selectExpr("'a' AS series", "id AS at", "id AS Confirmed", "1L AS copies")
+    assert monotone.closest_nondecreasing(points, ["series"], ["at"]).where("fitted = at").count() == 600
+    assert ranges.most > 30
+
+
 class CountedRanges:
     """Counts the ranges that saved rows lie in."""
 
