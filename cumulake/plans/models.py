@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cumulake.functions.scalars import date_lit, utc_date
 from cumulake.operators.joins import join_small
-from cumulake.sinks.workspace import saved
+from cumulake.sinks.workspace import saved, stored
 from cumulake.operators.series import positive_increments, series_neighbours
 from cumulake.plans.history import current_status, daily_new_cases, spread_to_next_day
 from cumulake.plans.marts import DEFAULT_AS_OF, fulldataset
@@ -184,9 +184,10 @@ def revision_risk_model(full: DataFrame, as_of=DEFAULT_AS_OF, holdout_days: int
     A logistic regression is fitted on rows dated before ``as_of -
     holdout_days`` whose next count is known (label: the next count is
     lower).  Every location's latest row (as in ``current_status``) is then
-    scored.
+    scored.  The history is read several times, so it is stored first.
     """
-    rows = saved(revision_training_rows(full))
+    full = stored(full, "revision-history")
+    rows = stored(revision_training_rows(full), "revision-rows")
     assembler = VectorAssembler(inputCols=REVISION_FEATURES, outputCol="features")
     train = rows.where(F.col("revised").isNotNull() & (utc_date("Last_Update") < F.date_sub(date_lit(as_of), int(holdout_days))))
     model = LogisticRegression(featuresCol="features", labelCol="revised", maxIter=50, regParam=0.01).fit(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cumulake.functions.scalars import utc_date
 from cumulake.plans import history, marts, models
+from cumulake.sinks.workspace import saved
 
 
 def test_waves_are_ordered_disjoint_and_add_up(spark, sf001):
@@ -72,3 +73,16 @@ def test_revision_risk_beats_chance_on_held_out_rows(spark, sf01_or_001):
     assert not scored.duplicated(["Coordinates", "Province_State"]).any()
 
 
+
+
+def test_revision_risk_keeps_no_uncompressed_copy_of_the_history(spark, sf0001, monkeypatch):
+    kept = []
+
+    def recorded(df):
+        kept.append(saved(df))
+        return kept[-1]
+
+    monkeypatch.setattr(models, "saved", recorded)
+    full = marts.fulldataset_query(spark, sf0001)
+    assert models.revision_risk_model(full).count() > 0
+    assert max((df.count() for df in kept), default=0) < full.count() / 2
