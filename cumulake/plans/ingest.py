@@ -12,6 +12,7 @@ audits below work on the same header resolution, so they agree with the load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,8 +32,8 @@ from cumulake.operators.conform import (
 from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_COLUMNS, CANONICAL_TYPES, LAKE_COLUMNS, LAKE_SCHEMA
 from cumulake.sinks.landing import report_file_rows, write_text_files
-from cumulake.sinks.workspace import new_workspace, saved
-from cumulake.sources.reports import count_headings, decoded_path, parse_lines, read_landed_reports, report_headers
+from cumulake.sinks.workspace import new_workspace, saved, stored
+from cumulake.sources.reports import decoded_path, first_lines, number_lines, parse_lines, read_landed_reports
 from cumulake.sources.tables import read_table
 
 DEFAULT_START = dt.date(2020, 1, 22)
@@ -77,16 +78,38 @@ class ReportFolder:
     root: str
     layouts: DataFrame
 
+    def read(self, start, end) -> ReadReports:
+        """The files named for ``[start, end]``, each opened once; what follows reads the stored lines."""
+        lines = stored(number_lines(self.layouts.sparkSession, self.root, _names_between(start, end)), "report-lines")
+        return ReadReports(self.root, saved(first_lines(lines)), lines, self.layouts)
+
+    def conform(self, start, end) -> ConformResult:
+        """As :func:`conform_reports`, for the files as they lie in the folder."""
+        return self.read(start, end).conform(start, end)
+
+
+@dataclass
+class ReadReports:
+    """Report files of a folder as tables: ``files`` with their headers, and their numbered ``lines``."""
+
+    root: str
+    files: DataFrame
+    lines: DataFrame
+    layouts: DataFrame
+
     def dated_files(self, start, end) -> DataFrame:
         """The files whose name's date lies in ``[start, end]``, with ``report_date`` and ``header``."""
-        headers = report_headers(self.layouts.sparkSession, self.root, _names_between(start, end))
-        return files_in_range(headers, start, end)
+        return files_in_range(self.files, start, end)
 
     def conform(self, start, end) -> ConformResult:
-        """As :func:`conform_reports`, for the files as they lie in the folder."""
-        files = saved(self.dated_files(start, end)).drop("report_date").withColumn("file_id", F.lit(None).cast("long"))
-        names = _names_between(start, end)
-        return _conformed(count_headings(files.sparkSession, self.root, resolve_headers(files, self.layouts), names), self.root, names)
+        """As :func:`conform_reports`, for these files."""
+        files = self.dated_files(start, end).drop("report_date").withColumn("file_id", F.lit(None).cast("long"))
+
+        def data_lines(keys: DataFrame, width: int) -> DataFrame:
+            keys = keys.withColumnRenamed("n", "first").drop("header")
+            return join_small(parse_lines(self.lines, width), keys, ["feed", "file_name"]).where("n <> first")
+
+        return _conformed(resolve_headers(files, self.layouts), self.root, data_lines, "n")
 
 
 @dataclass
@@ -143,19 +166,27 @@ def conform_reports(
     summary_path = f"{root}-written"
     written.write.mode("overwrite").parquet(summary_path)
     headings = spark.read.parquet(summary_path).select("file_id", "headings")
-    return _conformed(join_small(resolved, headings, "file_id", "left"), root)
 
+    def data_lines(keys: DataFrame, width: int) -> DataFrame:
+        return read_landed_reports(spark, root, keys, width)
 
-def _conformed(resolved: DataFrame, root: str, names: str = "*") -> ConformResult:
-    """Typed rows of the files under ``root`` that ``resolved`` lists, each mapped by its own header."""
-    spark = resolved.sparkSession
+    return _conformed(join_small(resolved, headings, "file_id", "left"), root, data_lines, "headings")
+
+
+def _conformed(
+    resolved: DataFrame, root: str, data_lines: Callable[[DataFrame, int], DataFrame], *keep: str
+) -> ConformResult:
+    """Typed rows of the files under ``root`` that ``resolved`` lists, each mapped by its own header.
+
+    ``data_lines`` gives the ``fields`` of all data lines, joined with the files' keys, which have the columns ``keep`` too.
+    """
     complete = resolved.where(LOADABLE)
     width = complete.agg(F.max(F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()]))).first()[0]
     if not width:
-        rows = _empty_lake(spark)
+        rows = _empty_lake(resolved.sparkSession)
     else:
-        keys = complete.select("feed", "file_name", "header", "headings", "report_date", *position_columns())
-        mapped = read_landed_reports(spark, root, keys, int(width), names)
+        keys = complete.select("feed", "file_name", "header", "report_date", *keep, *position_columns())
+        mapped = data_lines(keys, int(width))
         rows = apply_schema(mapped.select(*positional_fields(F.col("fields")), "report_date"), keep=["report_date"])
     rejected = resolved.where(f"not ({LOADABLE})").select(
         "file_id", "feed", "file_name", "report_date", "layout", "missing"

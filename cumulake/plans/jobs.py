@@ -29,7 +29,7 @@ from cumulake.plans.history import lake_year_counts
 from cumulake.plans.marts import DEFAULT_AS_OF, DEFAULT_DAYS, cases_last_3m, fulldataset, monthly_cases_grouped
 from cumulake.sinks.files import empty_partition, seed_lake, write_csv_export, write_lake, write_mart
 from cumulake.sinks.versions import VersionedLake
-from cumulake.sinks.workspace import new_workspace, saved
+from cumulake.sinks.workspace import new_workspace, saved, stored
 from cumulake.sources.tables import lake_rows, read_lake
 
 log = logging.getLogger(__name__)
@@ -91,6 +91,8 @@ def load_dates(
     start, end = _as_date(start), _as_date(end)
     if end < start:
         return LoadResult(start, end, [], [], 0, spark.createDataFrame([], "file_id long"))
+    if isinstance(landed, ReportFolder):
+        landed = landed.read(start, end)
     # At most one row per calendar day of the range reaches the driver.
     with_files = {r[0] for r in landed.dated_files(start, end).select("report_date").distinct().collect()}
     calendar = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
@@ -103,8 +105,10 @@ def load_dates(
     if isinstance(lake, VersionedLake):
         loaded = sum(lake.replace(result.rows, replaced).values())
     elif replaced:
-        write_lake(result.rows, lake)
-        with_rows = {r[0] for r in result.rows.select("report_date").distinct().collect()}
+        # The files are parsed once; the lake's partitions and their dates come from the stored rows.
+        rows = stored(result.rows, "load")
+        write_lake(rows, lake)
+        with_rows = {r[0] for r in rows.select("report_date").distinct().collect()}
         # Only dates that still hold rows need emptying; a load without any rows may find no lake to read.
         held = set(replaced)
         if with_rows:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from cumulake.functions.scalars import date_lit, report_date_from_name
 from cumulake.operators.joins import join_small
 from cumulake.schema import CANONICAL_SCHEMA
-from cumulake.sinks.workspace import saved
 
 # Quoting as the feeds publish it: '"' quotes a field, '""' is a quote inside one.
 CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
@@ -74,29 +73,30 @@ def decoded_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def report_headers(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
-    """One row per report file at ``root/<feed>/<file name>``: ``feed``, ``file_name`` and its first line, ``header``.
+def number_lines(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+    """Every line of the files at ``root/<feed>/<file name>``, with ``n``, a number of its own that rises within a block of a file.
 
-    ``names`` is a glob for the file names to look at.
+    ``starts`` is true in a file's first block, so its least ``n`` is the file's first line.
+    ``names`` is a glob for the file names to read.
     """
-    text = spark.read.options(lineSep="\n", pathGlobFilter=names).text(f"{root.rstrip('/')}/*")
     # Row numbers rise within a partition, and a file's first block lies in one partition.
-    first = text.where("_metadata.file_block_start = 0").select(
-        decoded_path().alias("path"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("n")
-    )
-    parts = F.split("path", "/")
-    return first.groupBy("path").agg(F.min_by("line", "n").alias("header")).select(
-        F.element_at(parts, -2).alias("feed"), F.element_at(parts, -1).alias("file_name"), "header"
+    return _lines_under(spark, root, names, (F.col("_metadata.file_block_start") == 0).alias("starts")).withColumn(
+        "n", F.monotonically_increasing_id()
     )
 
 
-def _lines_under(spark: SparkSession, root: str, names: str) -> DataFrame:
-    """Every line of the files at ``root/<feed>/<file name>``, with ``feed`` and ``file_name``."""
+def first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file of some numbered lines: ``feed``, ``file_name``, its first line, ``header``, and that line's ``n``."""
+    return lines.where("starts").groupBy("feed", "file_name").agg(F.min_by("line", "n").alias("header"), F.min("n").alias("n"))
+
+
+def _lines_under(spark: SparkSession, root: str, names: str, *more: Column) -> DataFrame:
+    """Every line of the files at ``root/<feed>/<file name>``, with ``feed``, ``file_name`` and ``more`` about its file."""
     # Globbing the feed folders (not the files) keeps file listing on the driver.
     text = spark.read.options(lineSep="\n", pathGlobFilter=names).text(f"{root.rstrip('/')}/*")
     parts = F.split(decoded_path(), "/")
     return text.select(
-        F.element_at(parts, -2).alias("feed"), F.element_at(parts, -1).alias("file_name"), F.col("value").alias("line")
+        F.element_at(parts, -2).alias("feed"), F.element_at(parts, -1).alias("file_name"), F.col("value").alias("line"), *more
     )
 
 
@@ -105,25 +105,17 @@ def _is_header() -> Column:
     return F.ltrim(F.col("line"), F.lit(BOM)) == F.ltrim(F.col("header"), F.lit(BOM))
 
 
-def count_headings(spark: SparkSession, root: str, headers: DataFrame, names: str = "*") -> DataFrame:
-    """``headers`` with ``headings``, how many lines of each file equal its header, the first included."""
-    equal = join_small(_lines_under(spark, root, names), headers.select("feed", "file_name", "header"), ["feed", "file_name"])
-    counts = equal.where(_is_header()).groupBy("feed", "file_name").agg(F.count("*").alias("headings"))
-    return join_small(headers, saved(counts), ["feed", "file_name"], "left")
-
-
-def read_landed_reports(spark: SparkSession, root: str, headers: DataFrame, width: int, names: str = "*") -> DataFrame:
+def read_landed_reports(spark: SparkSession, root: str, headers: DataFrame, width: int) -> DataFrame:
     """Every data line under ``root/<feed>/<file name>`` as positional fields, blank lines included.
 
     ``headers`` has the ``feed``, ``file_name`` and ``header`` of each file to
     read, how many of its lines are ``headings``, and what else its rows need.  The
     first line of a file is its header; later lines like it are data.  ``fields`` is
     an array of ``width`` strings, so every file can be mapped by its own header.
-    ``names`` is a glob for the file names to read.
     """
     key = ["feed", "file_name"]
     # Parsed before the join: filters on typed values reach the join, and would repeat the parsing there.
-    data = join_small(parse_lines(_lines_under(spark, root, names), width), headers, key).where(~_is_header())
+    data = join_small(parse_lines(_lines_under(spark, root, "*"), width), headers, key).where(~_is_header())
     # Text readers do not number lines, but lines equal to the header are all alike, so all but one of them are data.
     again = headers.where("headings > 1").withColumn("line", F.ltrim("header", F.lit(BOM)))
     again = again.withColumn("nth", F.explode(F.sequence(F.lit(2), F.col("headings")))).drop("nth")

@@ -84,6 +84,15 @@ def test_awkward_landings_load_every_line(spark, awkward_landing):
         assert [r.file_name for r in load.rejected.collect()] == ["01-02-2019.csv"]
 
 
+def test_report_files_of_a_folder_are_opened_once(spark, awkward_landing, tmp_path):
+    ingest.land_reports(awkward_landing.files, awkward_landing.lines, str(tmp_path)).collect()
+    reports = ingest.ReportFolder(str(tmp_path), awkward_landing.layouts).read(dt.date(2021, 1, 1), dt.date(2021, 2, 1))
+    assert reports.dated_files(dt.date(2021, 1, 1), dt.date(2021, 2, 1)).count() == 2
+    # Headers and rows come from the lines as first read, so no plan reads the files again.
+    for df in (reports.files, reports.lines, reports.conform(dt.date(2021, 1, 1), dt.date(2021, 2, 1)).rows):
+        assert "FileScan text" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_each_landing_has_its_own_archive(spark, awkward_landing, tmp_path):
     out = ingest.archive_raw_reports(spark, awkward_landing.files, awkward_landing.lines, str(tmp_path)).collect()
     assert {r.file_id: r.line_count for r in out} == {1: 3, 2: 3, 3: 1} and len({r.path for r in out}) == 3
