@@ -114,9 +114,10 @@ class ReadReports:
 
 @dataclass
 class ConformResult:
-    """Typed rows of a load, the landings it rejected and where the files went."""
+    """Typed rows of a load (also with the ``file_id`` they come from), the landings it rejected and where the files went."""
 
     rows: DataFrame
+    rows_by_file: DataFrame
     rejected: DataFrame
     resolved: DataFrame
     landing_root: str
@@ -183,15 +184,15 @@ def _conformed(
     complete = resolved.where(LOADABLE)
     width = complete.agg(F.max(F.greatest(*[F.coalesce(F.col(p), F.lit(0)) for p in position_columns()]))).first()[0]
     if not width:
-        rows = _empty_lake(resolved.sparkSession)
+        rows = _empty_lake(resolved.sparkSession).withColumn("file_id", F.lit(None).cast("long"))
     else:
-        keys = complete.select("feed", "file_name", "header", "report_date", *keep, *position_columns())
+        keys = complete.select("feed", "file_name", "file_id", "header", "report_date", *keep, *position_columns())
         mapped = data_lines(keys, int(width))
-        rows = apply_schema(mapped.select(*positional_fields(F.col("fields")), "report_date"), keep=["report_date"])
+        rows = apply_schema(mapped.select(*positional_fields(F.col("fields")), "report_date", "file_id"), keep=["report_date", "file_id"])
     rejected = resolved.where(f"not ({LOADABLE})").select(
         "file_id", "feed", "file_name", "report_date", "layout", "missing"
     )
-    return ConformResult(rows.select(*LAKE_COLUMNS), rejected, resolved, root)
+    return ConformResult(rows.select(*LAKE_COLUMNS), rows, rejected, resolved, root)
 
 
 def counted_lines(landed: LandedTables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cumulake.functions.scalars import date_lit
 from cumulake.operators.conform import latest_landings, with_report_date
+from cumulake.operators.joins import join_small
 from cumulake.plans.catalog import (
     ensure_database,
     register_external_table,
@@ -27,6 +28,7 @@ from cumulake.plans.catalog import (
 from cumulake.plans.ingest import DEFAULT_START, LandedTables, ReportFolder, conform_reports, land_reports
 from cumulake.plans.history import lake_year_counts
 from cumulake.plans.marts import DEFAULT_AS_OF, DEFAULT_DAYS, cases_last_3m, fulldataset, monthly_cases_grouped
+from cumulake.schema import LAKE_COLUMNS
 from cumulake.sinks.files import empty_partition, seed_lake, write_csv_export, write_lake, write_mart
 from cumulake.sinks.versions import VersionedLake
 from cumulake.sinks.workspace import new_workspace, saved, stored
@@ -344,13 +346,24 @@ def audit_published_totals_query(
 ) -> DataFrame:
     """Recent totals per place as the landings known at ``known_at`` gave them, beside what all landings give."""
     landed, as_of = LandedTables.read(spark, root), known_at.date()
+    was_known = F.col("landed_at") <= F.lit(known_at)
 
-    def totals(files: DataFrame, name: str) -> DataFrame:
-        rows = conform_reports(spark, replace(landed, files=files), DEFAULT_START, as_of - dt.timedelta(days=1)).rows
-        return monthly_cases_grouped(fulldataset(saved(rows)), as_of, DEFAULT_DAYS).withColumnRenamed("monthly_cases", name)
+    def typed(files: DataFrame) -> DataFrame:
+        result = conform_reports(spark, replace(landed, files=files), DEFAULT_START, as_of - dt.timedelta(days=1))
+        return saved(result.rows_by_file)
 
-    then = totals(landed.files.where(F.col("landed_at") <= F.lit(known_at)), "cases_then")
-    both = then.unionByName(totals(landed.files, "cases_now"), allowMissingColumns=True)
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        history = fulldataset(rows.select(*LAKE_COLUMNS))
+        return monthly_cases_grouped(history, as_of, DEFAULT_DAYS).withColumnRenamed("monthly_cases", name)
+
+    # Files that did not land again count on both sides, so they are written, read and typed once.
+    known, later = typed(landed.files.where(was_known)), latest_landings(landed.files).where(~was_known)
+    ids = landed.files.groupBy("feed", "file_name").agg(
+        F.max_by("file_id", F.when(was_known, F.col("landed_at"))).alias("file_id"), F.max("landed_at").alias("landed_at")
+    )
+    replaced = ids.where(~was_known & F.col("file_id").isNotNull()).select("file_id")
+    now = join_small(known, saved(replaced), "file_id", "left_anti").unionByName(typed(later))
+    both = totals(known, "cases_then").unionByName(totals(now, "cases_now"), allowMissingColumns=True)
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("cases_then", "cases_now")]
     return both.groupBy("Coordinates", "Province_State").agg(*sums)
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import time
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cumulake.plans import ingest, jobs, marts
 from cumulake.sinks.files import seed_lake
-from cumulake.sinks.workspace import new_workspace, saved
+from cumulake.sinks.workspace import checkpoint_root, new_workspace, saved
 from cumulake.sources.tables import lake_rows, read_lake
 from oracle import spark_rows
 
@@ -167,6 +168,28 @@ def test_audit_shows_what_later_landings_changed(spark, sf0001):
     assert audit.where("cases_then > 0").count() > 0
 
 
+def test_audit_writes_each_landing_once(spark, sf0001, tmp_path):
+    """Made-up reports: the first stays as it was, the second lands again with another count, the third without one."""
+    header = "Province_State,Country_Region,Last_Update,Confirmed,Deaths,Lat,Long_,Incident_Rate,Case_Fatality_Ratio"
+    early, late = dt.datetime(2023, 1, 3, 12), dt.datetime(2023, 1, 5, 12)
+    files = [(1, "a", "01-01-2023.csv", early, header), (2, "a", "01-02-2023.csv", early, header)]
+    files += [(3, "b", "01-02-2023.csv", early, header), (4, "a", "01-02-2023.csv", late, header)]
+    files.append((5, "b", "01-02-2023.csv", late, header.replace("Confirmed,", "Cases,")))
+    counts = {1: ("P", 1, 10), 2: ("P", 2, 15), 3: ("Q", 2, 7), 4: ("P", 2, 18), 5: ("Q", 2, 9)}
+    lines = [(i, 1, f"{place},C,2023-01-0{day},{count},0,{ord(place)},1,,") for i, (place, day, count) in counts.items()]
+    lines.append((3, 2, f"Q,C,2023-01-01,3,0,{ord('Q')},1,,"))
+    schema = "file_id long, feed string, file_name string, landed_at timestamp, header string"
+    spark.createDataFrame(files, schema).write.parquet(f"{tmp_path}/report_files.parquet")
+    spark.createDataFrame(lines, "file_id long, line_no int, line string").write.parquet(f"{tmp_path}/report_lines.parquet")
+    ingest.LandedTables.read(spark, sf0001).layouts.write.parquet(f"{tmp_path}/report_layouts.parquet")
+
+    written = f"{checkpoint_root(spark).removeprefix('file:')}/cumulake/landing-*/*/*.csv"
+    before = set(glob.glob(written))
+    rows = jobs.audit_published_totals_query(spark, str(tmp_path)).collect()
+    assert {r.Province_State: (r.cases_then, r.cases_now) for r in rows} == {"P": (15, 18), "Q": (7, 0)}
+    assert len(set(glob.glob(written)) - before) == len(files)
+
+
 def test_exported_labels_come_back_as_they_were(spark, tmp_path):
     rows = [("", "two\nlines", 1), ("1,2", "\\N", 2), ("3,4", 'a "b", c', 3), ("5,6", "", 4), ("7,8", "x\r\ny\\", 5)]
     grouped = spark.createDataFrame(rows, "Coordinates string, Province_State string, monthly_cases bigint")
